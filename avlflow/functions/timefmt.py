@@ -24,18 +24,23 @@ LOCAL_UTC_OFFSET_S = -3 * 3600
 EPOCH_NTZ = _dt.datetime(1970, 1, 1)
 
 
-def _parts(c: Column, pattern: str, order: tuple[int, ...]) -> Column:
-    g = [F.regexp_extract(c, pattern, i).try_cast("int") for i in order]
-    return F.when(c.rlike(pattern), F.try_make_timestamp_ntz(*g))
+def _num(c: Column, pos: int, length: int) -> Column:
+    return F.substring(c, pos, length).try_cast("int")
 
 
 def parse_wallclock(c: Column | str) -> Column:
-    """Read reading-time text as ``timestamp_ntz``; NULL when unreadable."""
+    """Read reading-time text as ``timestamp_ntz``; NULL when unreadable.
+
+    Both layouts are fixed-width, so once the layout is recognised the parts
+    are cut by position; impossible dates give NULL.
+    """
     c = col_of(c)
-    return F.coalesce(
-        _parts(c, ISO_PATTERN, (1, 2, 3, 4, 5, 6)),
-        _parts(c, DMY_PATTERN, (3, 2, 1, 4, 5, 6)),
-    )
+    iso = c.rlike(ISO_PATTERN)
+    dmy = c.rlike(DMY_PATTERN)
+    year = F.when(iso, _num(c, 1, 4)).when(dmy, _num(c, 7, 4))
+    month = F.when(iso, _num(c, 6, 2)).when(dmy, _num(c, 4, 2))
+    day = F.when(iso, _num(c, 9, 2)).when(dmy, _num(c, 1, 2))
+    return F.try_make_timestamp_ntz(year, month, day, _num(c, 12, 2), _num(c, 15, 2), _num(c, 18, 2))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

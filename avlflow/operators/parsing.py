@@ -149,7 +149,12 @@ def conform_readings(raw: DataFrame, value_col: str = "value", keep_value: bool
 def conform_valid(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """Only the valid typed readings of ``raw``, other input columns passed through."""
     passthrough = [c for c in raw.columns if c != value_col]
-    return _checked(raw, value_col, passthrough).where(F.col("reason").isNull()).drop("reason")
+    checked = _checked(raw, value_col, passthrough)
+    # A generator rather than a filter: Catalyst would push a filter on
+    # ``reason`` down through the layers and re-derive every typed field
+    # inside the predicate; rows leave the generator already typed.
+    kept = F.when(F.col("reason").isNull(), F.array(F.struct(*passthrough, *READING_FIELDS)))
+    return checked.select(F.inline(kept))
 
 
 def valid_readings(conformed: DataFrame) -> DataFrame:
