@@ -18,6 +18,11 @@ def derby_url(folder: str) -> str:
     return f"jdbc:derby:{path}/db;create=true"
 
 
+def quoted(name: str) -> str:
+    """A table name quoted for SQL, so names with any characters keep their exact text."""
+    return '"' + name.replace('"', '""') + '"'
+
+
 def _props(driver: str | None, extra: dict | None = None) -> dict:
     props = dict(extra or {})
     if driver:
