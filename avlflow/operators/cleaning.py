@@ -28,15 +28,18 @@ CLEAN_COLUMNS = (
 
 # A vehicle's readings in time order.  Later queries use this order for
 # "previous reading", "last reading" and runs of readings.
-VEHICLE_ORDER = (
-    F.col("unit_time").asc(),
-    F.col("server_time").asc_nulls_first(),
-    F.col("idlinha").asc(),
-    F.col("longitude").asc(),
-    F.col("latitude").asc(),
-    F.col("evento").asc_nulls_first(),
-    F.col("idponto").asc_nulls_first(),
-)
+def vehicle_order() -> tuple:
+    return (
+        F.col("unit_time").asc(),
+        F.col("server_time").asc_nulls_first(),
+        F.col("idlinha").asc(),
+        F.col("longitude").asc(),
+        F.col("latitude").asc(),
+        F.col("evento").asc_nulls_first(),
+        F.col("idponto").asc_nulls_first(),
+    )
+
+
 VEHICLE_ORDER_COLUMNS = ("unit_time", "server_time", "idlinha", "longitude", "latitude", "evento", "idponto")
 
 

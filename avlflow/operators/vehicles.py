@@ -1,6 +1,6 @@
 """Per-vehicle sequences over clean readings: steps, runs, visits, trips and positions.
 
-Sequences follow the vehicle order of ``cleaning.VEHICLE_ORDER``.  Steps
+Sequences follow the vehicle order of ``cleaning.vehicle_order``.  Steps
 between neighbours use window functions partitioned by vehicle; per-vehicle
 summaries use aggregations with map-side partial aggregation.
 """
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from avlflow.functions.geo import haversine_m
 from avlflow.functions.timefmt import seconds_between
-from avlflow.operators.cleaning import VEHICLE_ORDER, VEHICLE_ORDER_COLUMNS
+from avlflow.operators.cleaning import VEHICLE_ORDER_COLUMNS, vehicle_order
 from avlflow.schemas import EVENT_TRIP_CLOSED, EVENT_TRIP_OPEN
 
 MAX_BUS_SPEED_KMH = 120.0
@@ -21,7 +21,7 @@ TRIP_GAP_S = 1800
 
 
 def vehicle_window() -> Window:
-    return Window.partitionBy("idavl").orderBy(*VEHICLE_ORDER)
+    return Window.partitionBy("idavl").orderBy(*vehicle_order())
 
 
 def with_previous(clean: DataFrame) -> DataFrame:
