@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from avlflow.functions.timefmt import hour_of
 from avlflow.operators import vehicles
@@ -220,7 +221,7 @@ def write_archive(rows: DataFrame, path: str) -> None:
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    schema = CLEAN_READING.add("service_date", "date")
+    schema = T.StructType(CLEAN_READING.fields + [T.StructField("service_date", T.DateType())])
     return spark.read.schema(schema).option("basePath", path).parquet(path).select(*schema.fieldNames())
 
 
