@@ -56,7 +56,10 @@ MATCHED_SCHEMA = T.StructType(
 
 UPSERT_MATCHED_READINGS_SQL = MATCH_FEED_READINGS_SQL
 
-POSITION_COLUMNS = ["idavl", "idlinha", "unit_time", "server_time", "longitude", "latitude", "evento", "idponto"]
+POSITION_SCHEMA = (
+    "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, "
+    "longitude double, latitude double, evento int, idponto int"
+)
 
 
 def apply_feed_file(spark: SparkSession, feed: DataFrame, file_name: str, table: KeyedLog) -> int:
@@ -78,7 +81,7 @@ def upsert_positions(spark: SparkSession, root: str, table_path: str, applied_pa
         done = {r[0] for r in spark.read.schema("file_name string").parquet(applied_path).collect()}
     except AnalysisException:
         done = set()
-    schema = spark.createDataFrame([], "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, longitude double, latitude double, evento int, idponto int").schema
+    schema = spark.createDataFrame([], POSITION_SCHEMA).schema
     table = KeyedLog(spark, table_path, ["idavl"], schema)
     applied = 0
     for name in names:
@@ -93,7 +96,7 @@ def upsert_positions(spark: SparkSession, root: str, table_path: str, applied_pa
 def upsert_vehicle_positions(spark: SparkSession, root: str) -> DataFrame:
     base = run_folder(spark, "positions")
     upsert_positions(spark, root, f"{base}/table", f"{base}/applied")
-    schema = spark.createDataFrame([], "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, longitude double, latitude double, evento int, idponto int").schema
+    schema = spark.createDataFrame([], POSITION_SCHEMA).schema
     return KeyedLog(spark, f"{base}/table", ["idavl"], schema).current()
 
 
