@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from avlflow.operators import cleaning, parsing
 from avlflow.plans.sqlparts import CLEAN_FEED, READING_COLS, WS, conform
@@ -31,31 +32,44 @@ def clean_feed(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.clean_readings(valid_feed(spark, root).drop("row_id"))
 
 
-def conform_and_store(spark: SparkSession, feed: DataFrame, readings_path: str, quarantine_path: str) -> None:
-    """Validate the feed, write valid readings to a typed table and rejects to a quarantine.
+def conform_and_store(spark: SparkSession, feed: DataFrame, path: str) -> tuple[str, str]:
+    """Validate the feed in one pass into a table split by outcome.
 
-    The quarantine keeps the reason and the original text of each rejected line.
+    ``<path>/outcome=valid`` holds the typed readings and
+    ``<path>/outcome=rejected`` the quarantine: reason and original text of
+    each rejected line.  Returns the two folders.
     """
     conformed = parsing.conform_readings(feed, keep_value=True)
-    write_parquet(conformed.where("valid").select("row_id", "file_name", "line_no", *READING_FIELDS), readings_path)
-    write_parquet(conformed.where("NOT valid").select("row_id", "file_name", "line_no", "reason", "value"), quarantine_path)
+    outcome = F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("rejected"))
+    rows = conformed.select(
+        "row_id", "file_name", "line_no", *READING_FIELDS, "reason",
+        F.when(~F.col("valid"), F.col("value")).alias("value"),
+        outcome.alias("outcome"),
+    )
+    write_parquet(rows, path, partition_by=["outcome"])
+    return f"{path}/outcome=valid", f"{path}/outcome=rejected"
 
 
 def conform_readings(spark: SparkSession, root: str) -> DataFrame:
     """Validate and type every feed line; store readings and quarantine, then return both."""
-    base = run_folder(spark, "conform")
     feed = tables.load(spark, root, tables.FEED)
-    conform_and_store(spark, feed, f"{base}/readings", f"{base}/quarantine")
-    good = spark.read.parquet(f"{base}/readings").select(
-        "row_id", F.lit(True).alias("valid"), F.lit(None).cast("string").alias("reason"), *READING_FIELDS
-    )
-    bad = spark.read.parquet(f"{base}/quarantine").select(
-        "row_id",
-        F.lit(False).alias("valid"),
-        "reason",
-        *[F.lit(None).cast(t).alias(n) for n, t in zip(READING_FIELDS, ("string", "string", "int", "double", "double", "int", "int", "int"))],
+    readings, quarantine = conform_and_store(spark, feed, run_folder(spark, "conform"))
+    schema = (
+        "row_id bigint, file_name string, line_no int, dtservidor string, dtavl string, idlinha int, "
+        "longitude double, latitude double, idavl int, evento int, idponto int, reason string, value string"
     )
-    return good.unionByName(bad)
+    parts = []
+    for path, valid in ((readings, True), (quarantine, False)):
+        try:
+            parts.append(spark.read.schema(schema).parquet(path).select("row_id", F.lit(valid).alias("valid"), "reason", *READING_FIELDS))
+        except AnalysisException:
+            continue
+    if not parts:
+        return spark.createDataFrame([], schema).select("row_id", F.lit(True).alias("valid"), "reason", *READING_FIELDS)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 CONFORM_READINGS_SQL = f"SELECT row_id, valid, reason, {READING_COLS} FROM {conform()}"

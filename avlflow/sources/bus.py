@@ -45,8 +45,10 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     )
 
 
-def _kafka_reader(reader, bus: Bus, topics: list[str] | None, pattern: str | None, starting: str, group_prefix: str | None):
+def _kafka_reader(reader, bus: Bus, topics: list[str] | None, pattern: str | None, starting: str, group_prefix: str | None, min_partitions: int | None = None):
     reader = reader.format("kafka").option("kafka.bootstrap.servers", bus.servers).option("startingOffsets", starting)
+    if min_partitions:
+        reader = reader.option("minPartitions", min_partitions)
     if topics:
         reader = reader.option("subscribe", ",".join(topics))
     elif pattern:
@@ -79,14 +81,24 @@ def stream_messages(
     starting: str = "earliest",
     group_prefix: str | None = None,
     max_files_per_trigger: int | None = None,
+    spread: bool = True,
 ) -> DataFrame:
-    """The subscribed topics as a stream; the query's checkpoint keeps the position."""
+    """The subscribed topics as a stream; the query's checkpoint keeps the position.
+
+    A line topic usually has a single partition, and a hot line's topic
+    then arrives as one task per micro-batch.  With ``spread`` each batch
+    is divided over the session's default parallelism (Kafka's
+    ``minPartitions`` splits offset ranges; a file bus is hash-partitioned
+    on the message identity), so per-message work uses every core.
+    """
+    n = spark.sparkContext.defaultParallelism if spread else None
     if bus.kind == "kafka":
-        return _from_kafka(_kafka_reader(spark.readStream, bus, topics, pattern, starting, group_prefix).load())
+        return _from_kafka(_kafka_reader(spark.readStream, bus, topics, pattern, starting, group_prefix, n).load())
     reader = spark.readStream.schema(TOPIC_MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return _select_topics(reader.parquet(bus.path), topics, pattern)
+    stream = _select_topics(reader.parquet(bus.path), topics, pattern)
+    return stream.repartition(n, "topic", "topic_partition", "msg_offset") if n else stream
 
 
 def write_messages(df: DataFrame, bus: Bus) -> None:
