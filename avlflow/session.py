@@ -24,6 +24,9 @@ def get_session(app_name: str = "avlflow", master: str | None = None, conf: dict
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
+        # Streaming state (seen message ids, open windows and sessions) lives in
+        # RocksDB on local disk and in the checkpoint, not on the JVM heap.
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     settings.update(conf or {})
     for key, value in settings.items():

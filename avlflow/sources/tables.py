@@ -15,25 +15,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Column that spreads each table's rows when a scan is narrower than the cluster.
-SPREAD_KEYS = {FEED: ("row_id",), MESSAGES: ("topic", "topic_partition", "msg_offset")}
-
-
 def load(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` under ``root``; Catalyst prunes columns and pushes filters to the scan.
 
     A large table normally arrives as many files and row groups, one task
     each.  When the scan plans fewer tasks than the session's default
-    parallelism (a table stored as one row group), its rows are spread by a
-    hash of their identity so that the per-row work after the scan uses every
-    core.  At scale the condition is false and nothing is added.
+    parallelism (a table stored as one row group), its rows are spread
+    round-robin (no key columns, so column pruning still reaches the scan)
+    and the per-row work after the scan uses every core.  At scale the
+    condition is false and nothing is added.
     """
     df = spark.read.parquet(table_path(root, name))
     if spread:
         want = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < want:
-            keys = SPREAD_KEYS.get(name, tuple(df.columns))
-            df = df.repartition(want, *keys)
+            df = df.repartition(want)
     return df
 
 

@@ -187,3 +187,20 @@ def test_trips_made_up(spark):
     )
     got = sorted((r["trip_start"].hour * 60 + r["trip_start"].minute - 600, r["n_readings"], r["closed"]) for r in trips(df).collect())
     assert got == [(0, 2, True), (3, 1, False), (40, 2, False)]
+
+
+def test_travel_time_model_beats_segment_medians(spark):
+    from avlflow.plans import travel
+
+    root = data_root("0.1")
+    train = travel.training_samples(spark, root).checkpoint()
+    n_train = train.count()
+    pred = travel.travel_time_model(spark, root)
+    scored = travel.baseline(pred, train).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg(F.abs(F.col("predicted_s") - F.col("actual_s"))).alias("mae"),
+        F.avg(F.abs(F.col("baseline_s") - F.col("actual_s"))).alias("base"),
+    ).first()
+    assert scored["n"] == travel.feed_samples(spark, root).count()
+    if n_train >= 3000:
+        assert scored["mae"] <= 0.95 * scored["base"]
