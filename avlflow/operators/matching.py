@@ -112,6 +112,30 @@ def _scored_min(cands: Column, lat: Column, lon: Column) -> Column:
     return F.array_min(F.transform(cands, score))
 
 
+def _distances(cands: Column, lat: Column, lon: Column) -> Column:
+    def dist(v):
+        dlat = v["shape_pt_lat"] - lat
+        dlon = v["shape_pt_lon"] - lon
+        return F.sqrt(dlat * dlat + dlon * dlon)
+
+    return F.transform(cands, dist)
+
+
+def _nearest_of(cands: Column, ds: Column, lat: Column, lon: Column, sorted_by_idx: bool) -> Column:
+    """(d, v) of the nearest candidate from precomputed distances ``ds``.
+
+    The first position of the minimum is the answer when the candidates are
+    sorted by ``shape_idx`` or the minimum is not tied; a tie among unsorted
+    candidates falls back to comparing (distance, vertex) pairs.
+    """
+    d = F.array_min(ds)
+    first = F.struct(d.alias("d"), F.get(cands, (F.array_position(ds, d) - 1).cast("int")).alias("v"))
+    if sorted_by_idx:
+        return first
+    ties = F.size(F.filter(ds, lambda x: x == d))
+    return F.when(ties <= 1, first).otherwise(_scored_min(cands, lat, lon))
+
+
 def _block_candidates(cells: Column, lat: Column, lon: Column, cell_deg: float) -> Column:
     cx = _cell(lat, cell_deg)
     cy = _cell(lon, cell_deg)
@@ -171,15 +195,21 @@ def match_nearest_vertex(
     staged = joined.select(
         *cols,
         "vertices",
-        F.when(in_grid & F.col("cells").isNotNull(), _scored_min(_block_candidates(F.col("cells"), la, lo, g), la, lo)).alias("__b"),
+        F.when(in_grid & F.col("cells").isNotNull(), _block_candidates(F.col("cells"), la, lo, g)).alias("__c"),
         _usable(la, lo).alias("__ok"),
     )
+    staged = staged.select(*cols, "vertices", "__c", "__ok", _distances(F.col("__c"), la, lo).alias("__cd"))
+    staged = staged.select(
+        *cols, "vertices", "__ok",
+        F.when(F.size("__c") > 0, _nearest_of(F.col("__c"), F.col("__cd"), la, lo, sorted_by_idx=False)).alias("__b"),
+    )
     # The block result is exact when clearly inside one cell size; a small
     # margin absorbs rounding at cell borders.
     threshold = F.lit(g * 0.999)
     block_exact = F.col("__b").isNotNull() & (F.col("__b.d") < threshold)
     if exact:
-        best = F.when(block_exact, F.col("__b")).when(F.col("__ok"), _scored_min(F.col("vertices"), la, lo))
+        full = _nearest_of(F.col("vertices"), _distances(F.col("vertices"), la, lo), la, lo, sorted_by_idx=True)
+        best = F.when(block_exact, F.col("__b")).when(F.col("__ok") & (F.size("vertices") > 0), full)
     else:
         best = F.when(block_exact, F.col("__b"))
     chosen = staged.select(*cols, best.alias("__m"))

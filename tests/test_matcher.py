@@ -162,3 +162,14 @@ def test_line_filter_reaches_scan(spark, tmp_path):
     spark.createDataFrame(SHAPES, SHAPE_SCHEMA).write.parquet(path)
     plan = matching.filter_route_shape(spark.read.parquet(path), 1002)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(line_id), EqualTo(line_id,1002)]" in plan
+
+
+def test_tie_across_grid_cells_goes_to_smaller_index(spark):
+    # Two vertices at the same distance in different cells; the larger index sits in the cell probed first.
+    shapes = spark.createDataFrame(
+        [(1, "R", 0, 2, 0.5, 0.5, None), (1, "R", 0, 1, 0.5, 1.5, None)], SHAPE_SCHEMA
+    )
+    readings = spark.createDataFrame([(1, 0.5, 1.0)], "idlinha int, latitude double, longitude double")
+    index = matching.build_shape_index(shapes, 1.0)
+    r = matching.match_nearest_vertex(readings, index, line="idlinha").first()
+    assert r["shape_idx"] == 1 and r["shape_distance"] == 0.5
