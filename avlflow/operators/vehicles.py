@@ -24,15 +24,54 @@ def vehicle_window() -> Window:
     return Window.partitionBy("idavl").orderBy(*vehicle_order())
 
 
+def vehicle_day_window() -> Window:
+    """Vehicle order within one vehicle and service day."""
+    return Window.partitionBy("idavl", "__day").orderBy(*vehicle_order())
+
+
+def with_neighbours(df: DataFrame, cols: list[str], previous: bool = True, following: bool = False) -> DataFrame:
+    """Each reading with ``cols`` of the vehicle's previous and/or following reading.
+
+    Windows are partitioned by vehicle and service day, so no task sorts
+    more than one vehicle-day however long a vehicle's history is.  The
+    first (last) reading of a day takes its neighbour from the vehicle's
+    previous (next) day with readings, found from one pre-aggregated row per
+    vehicle-day.  Days are contiguous in vehicle order because the unit
+    time leads the order, so the result equals a window over the whole
+    history.  Adds ``prev_<col>`` / ``next_<col>``.
+    """
+    order_cols = list(VEHICLE_ORDER_COLUMNS)
+    keyed = df.withColumn("__day", F.to_date("unit_time"))
+    w = vehicle_day_window()
+    out = keyed
+    for c in cols:
+        if previous:
+            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
+        if following:
+            out = out.withColumn(f"next_{c}", F.lead(c).over(w))
+    def payload():
+        return F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"__v_{c}") for c in cols])
+
+    ends = keyed.groupBy("idavl", "__day").agg(F.min(payload()).alias("__first"), F.max(payload()).alias("__last"))
+    dw = Window.partitionBy("idavl").orderBy("__day")
+    bounds = ends.select(
+        "idavl", "__day",
+        F.lag("__last").over(dw).alias("__before"),
+        F.lead("__first").over(dw).alias("__after"),
+    )
+    out = out.join(bounds, ["idavl", "__day"], "left")
+    for c in cols:
+        if previous:
+            out = out.withColumn(f"prev_{c}", F.when(F.lag(F.lit(1)).over(w).isNull(), F.col(f"__before.__v_{c}")).otherwise(F.col(f"prev_{c}")))
+        if following:
+            out = out.withColumn(f"next_{c}", F.when(F.lead(F.lit(1)).over(w).isNull(), F.col(f"__after.__v_{c}")).otherwise(F.col(f"next_{c}")))
+    return out.drop("__before", "__after", "__day")
+
+
 def with_previous(clean: DataFrame) -> DataFrame:
     """Each reading with the unit time and position of the vehicle's previous reading."""
-    w = vehicle_window()
-    return clean.select(
-        "*",
-        F.lag("unit_time").over(w).alias("prev_unit_time"),
-        F.lag("longitude").over(w).alias("prev_lon"),
-        F.lag("latitude").over(w).alias("prev_lat"),
-    )
+    n = with_neighbours(clean, ["unit_time", "longitude", "latitude"])
+    return n.withColumnRenamed("prev_longitude", "prev_lon").withColumnRenamed("prev_latitude", "prev_lat")
 
 
 def speed_kmh(distance_m: Column, gap_s: Column) -> Column:
@@ -149,7 +188,6 @@ def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH, max_ro
     one round long.  Returns the removed readings with the round that removed
     them.
     """
-    w = vehicle_window()
     base = clean.select("idavl", "idlinha", "unit_time", "longitude", "latitude", *[c for c in VEHICLE_ORDER_COLUMNS if c not in ("idlinha", "unit_time", "longitude", "latitude")])
     # The id is fixed by the checkpoint, so later rounds can refer to rows by it.
     kept = base.withColumn("__id", F.monotonically_increasing_id()).checkpoint()
@@ -162,10 +200,11 @@ def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH, max_ro
             moved = (lat0 != lat1) | (lon0 != lon1)
             return F.when(gap == 0, moved).otherwise(dist / gap * 3.6 > limit_kmh)
 
-        flagged = candidates.select(
-            "*",
-            too_fast(F.lag("unit_time").over(w), F.lag("latitude").over(w), F.lag("longitude").over(w), F.col("unit_time"), F.col("latitude"), F.col("longitude")).alias("__in"),
-            too_fast(F.col("unit_time"), F.col("latitude"), F.col("longitude"), F.lead("unit_time").over(w), F.lead("latitude").over(w), F.lead("longitude").over(w)).alias("__out"),
+        near = with_neighbours(candidates, ["unit_time", "latitude", "longitude"], previous=True, following=True)
+        flagged = near.select(
+            *candidates.columns,
+            too_fast(F.col("prev_unit_time"), F.col("prev_latitude"), F.col("prev_longitude"), F.col("unit_time"), F.col("latitude"), F.col("longitude")).alias("__in"),
+            too_fast(F.col("unit_time"), F.col("latitude"), F.col("longitude"), F.col("next_unit_time"), F.col("next_latitude"), F.col("next_longitude")).alias("__out"),
         )
         removed = flagged.where(F.coalesce(F.col("__in") & F.col("__out"), F.lit(False))).drop("__in", "__out").checkpoint()
         if removed.limit(1).count() == 0:
