@@ -12,6 +12,7 @@ from avlflow.plans.feed import clean_feed
 from avlflow.plans.sqlparts import CLEAN_FEED
 from avlflow.schemas import CLEAN_READING, EVENT_TRIP_CLOSED
 from avlflow.session import run_folder
+from avlflow.sources.files import write_partitioned
 
 GRID_DEG = 0.01
 
@@ -211,13 +212,8 @@ def archive_readings_by_line_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    (
-        rows.repartition("idlinha", "service_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("idlinha", "service_date")
-        .parquet(path)
-    )
+    """Replace the (line, day) partitions present in ``rows``, leaving all others untouched."""
+    write_partitioned(rows, path, ["idlinha", "service_date"], dynamic=True)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
