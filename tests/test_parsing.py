@@ -4,6 +4,8 @@ The reading lines below are made up for the tests.
 """
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from avlflow.operators import formatting, parsing
@@ -97,3 +99,30 @@ def test_wallclock_formats(spark):
     )
     got = [r[0] for r in df.select(parse_wallclock("s").cast("string")).collect()]
     assert got == ["2026-03-01 10:00:00", "2026-03-01 10:00:00", None, None, None, None]
+
+
+# Made-up raw lines: random fields drawn from numbers, text, blanks and separators.
+FIELD = st.one_of(
+    st.integers(-10**12, 10**12).map(str),
+    st.floats(allow_nan=True, allow_infinity=True).map(repr),
+    st.sampled_from(["", " ", "NaN", "0.0", "1e999", "01234", "+5", "-0", "abc", '"-23', "\t7\r"]),
+    st.text(alphabet="0123456789.,-+eE \t\r", max_size=8),
+)
+LINE = st.lists(FIELD, min_size=0, max_size=10).map(",".join)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(LINE, min_size=1, max_size=30))
+def test_conform_partitions_every_line(spark, lines):
+    raw = spark.createDataFrame(list(enumerate(lines)), "row_id long, value string")
+    conformed = parsing.conform_readings(raw).collect()
+    assert sorted(r["row_id"] for r in conformed) == list(range(len(lines)))
+    for r in conformed:
+        assert r["valid"] == (r["reason"] is None)
+        if r["valid"]:
+            assert r["idlinha"] is not None and r["longitude"] is not None and r["latitude"] is not None
+            assert abs(r["longitude"]) < float("inf") and abs(r["latitude"]) < float("inf")
+    valid = {r["row_id"] for r in parsing.conform_valid(raw).collect()}
+    assert valid == {r["row_id"] for r in conformed if r["valid"]}
+    strict = {r["row_id"] for r in parsing.parse_strict(raw).collect()}
+    assert valid <= strict
