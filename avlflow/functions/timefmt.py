@@ -8,8 +8,6 @@ else, including impossible dates, reads as NULL.  The result is a
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,7 +19,8 @@ DMY_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2
 # Offset of the feed's local wall-clock time from UTC, in seconds (UTC-3).
 LOCAL_UTC_OFFSET_S = -3 * 3600
 
-EPOCH_NTZ = _dt.datetime(1970, 1, 1)
+# Text cast to timestamp_ntz, so no session time zone takes part.
+EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 
 def _num(c: Column, pos: int, length: int) -> Column:
@@ -50,7 +49,7 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def ntz_epoch_seconds(c: Column | str) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a wall-clock value, read as UTC."""
-    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ).cast("timestamp_ntz"), col_of(c))
+    return F.timestamp_diff("SECOND", F.lit(EPOCH_NTZ_TEXT).cast("timestamp_ntz"), col_of(c))
 
 
 def hour_of(c: Column | str) -> Column:
