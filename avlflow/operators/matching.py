@@ -217,12 +217,14 @@ def match_nearest_vertex(
     if bound is not None:
         accept = accept & (F.col("__m.d") < F.lit(bound))
     m = F.when(accept, F.col("__m"))
+    # The match leaves through a generator, never a plain projection: a
+    # later filter on a match column then stays above it, where Catalyst
+    # would otherwise push it down and re-derive the whole match inside the
+    # predicate.  ``drop`` keeps only rows with a match.
     if on_unmatched == "drop":
-        # explode keeps a single copy of the match expression; a filter on a
-        # match column would be rewritten to recompute it.
         out = chosen.select(*cols, F.explode(F.array_compact(F.array(m))).alias("__m"))
     elif on_unmatched in ("keep", "error"):
-        out = chosen.select(*cols, m.alias("__m"))
+        out = chosen.select(*cols, F.explode(F.array(m)).alias("__m"))
         if on_unmatched == "error":
             out = out.select(
                 *cols,
