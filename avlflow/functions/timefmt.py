@@ -55,3 +55,17 @@ def ntz_epoch_seconds(c: Column | str) -> Column:
 def hour_of(c: Column | str) -> Column:
     """Truncate a ``timestamp_ntz`` to the hour, keeping the type."""
     return F.date_trunc("hour", col_of(c)).cast("timestamp_ntz")
+
+
+def as_instant(c: Column | str) -> Column:
+    """A wall-clock ``timestamp_ntz`` as a ``timestamp`` with the same digits read as UTC.
+
+    Event-time watermarks need a ``timestamp``; the mapping keeps order and
+    differences, so delays and window boundaries are unchanged.
+    """
+    return F.timestamp_seconds(ntz_epoch_seconds(c))
+
+
+def from_instant(c: Column | str) -> Column:
+    """The inverse of ``as_instant``: back to wall-clock ``timestamp_ntz``."""
+    return F.lit(EPOCH_NTZ_TEXT).cast("timestamp_ntz") + F.make_dt_interval(secs=F.unix_seconds(col_of(c)))
