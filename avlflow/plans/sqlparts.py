@@ -1,4 +1,4 @@
-"""DuckDB statement fragments shared by the reference statements of the plans.
+"""DuckDB statement fragments shared by the checking statements of the plans.
 
 They state the validation rules of the reading record in SQL so that the
 plans can be checked against an independent engine.
