@@ -216,31 +216,35 @@ def match_nearest_vertex(
     accept = F.col("__m.d").isNotNull() & ~F.isnan(F.col("__m.d"))
     if bound is not None:
         accept = accept & (F.col("__m.d") < F.lit(bound))
-    m = F.when(accept, F.col("__m"))
-    # The match leaves through a generator, never a plain projection: a
-    # later filter on a match column then stays above it, where Catalyst
-    # would otherwise push it down and re-derive the whole match inside the
-    # predicate.  ``drop`` keeps only rows with a match.
+    fields = [
+        (F.col("__m.v.direction_id"), "sentido"),
+        (F.col("__m.v.shape_idx"), "shape_idx"),
+        (F.col("__m.v.shape_pt_lat"), "shape_lat"),
+        (F.col("__m.v.shape_pt_lon"), "shape_lon"),
+        (F.col("__m.d"), "shape_distance"),
+        (F.col("__m.v.route_id"), "linha"),
+    ]
+    # The match leaves through a generator with top-level outputs, never a
+    # plain projection or a struct: a later filter or a narrow selection of
+    # match columns then stays above it, where Catalyst would otherwise push
+    # it down (or prune nested fields through it) and re-derive the whole
+    # match inside the rewritten expressions.
     if on_unmatched == "drop":
-        out = chosen.select(*cols, F.explode(F.array_compact(F.array(m))).alias("__m"))
-    elif on_unmatched in ("keep", "error"):
-        out = chosen.select(*cols, F.explode(F.array(m)).alias("__m"))
-        if on_unmatched == "error":
-            out = out.select(
-                *cols,
-                F.when(F.col("__m").isNull(), F.raise_error(F.lit("reading without a matching route vertex"))).otherwise(F.col("__m")).alias("__m"),
+        row = F.when(accept, F.struct(*[c.alias(n) for c, n in fields]))
+        rows = F.array_compact(F.array(row))
+    elif on_unmatched == "keep":
+        rows = F.array(F.struct(*[F.when(accept, c).alias(n) for c, n in fields]))
+    elif on_unmatched == "error":
+        rows = F.array(
+            F.when(accept, F.struct(*[c.alias(n) for c, n in fields])).otherwise(
+                F.raise_error(F.lit("reading without a matching route vertex")).cast(
+                    "struct<sentido:int,shape_idx:bigint,shape_lat:double,shape_lon:double,shape_distance:double,linha:string>"
+                )
             )
+        )
     else:
         raise ValueError("on_unmatched must be 'keep', 'drop' or 'error'")
-    return out.select(
-        *cols,
-        F.col("__m.v.direction_id").alias("sentido"),
-        F.col("__m.v.shape_idx").alias("shape_idx"),
-        F.col("__m.v.shape_pt_lat").alias("shape_lat"),
-        F.col("__m.v.shape_pt_lon").alias("shape_lon"),
-        F.col("__m.d").alias("shape_distance"),
-        F.col("__m.v.route_id").alias("linha"),
-    )
+    return chosen.select(*cols, F.inline(rows))
 
 
 def filter_route_shape(shapes: DataFrame, line: int) -> DataFrame:
