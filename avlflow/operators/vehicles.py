@@ -114,14 +114,36 @@ def runs(starts: Column, order: Window) -> Column:
     return F.sum(F.when(starts, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
+def run_keys(df: DataFrame, starts: Column) -> DataFrame:
+    """Give every reading the key of the run it belongs to: the order of that run's first reading.
+
+    ``starts`` marks a reading that begins a run (computed with stitched
+    neighbours, so it is right at day boundaries).  Keys are carried forward
+    within a vehicle-day by a window over that day, and into a day from the
+    last run started on an earlier day through one row per vehicle-day, so
+    no window covers more than a vehicle-day and a run can still span
+    midnight (or several days).  Adds ``__run``.
+    """
+    order = F.struct(*[F.col(c) for c in VEHICLE_ORDER_COLUMNS])
+    keyed = df.withColumn("__day", F.to_date("unit_time")).withColumn("__start_key", F.when(starts, order))
+    w = vehicle_day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    keyed = keyed.withColumn("__in_day", F.last("__start_key", ignorenulls=True).over(w))
+    per_day = keyed.groupBy("idavl", "__day").agg(F.max("__start_key").alias("__day_last"))
+    dw = Window.partitionBy("idavl").orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_day.select("idavl", "__day", F.last("__day_last", ignorenulls=True).over(dw).alias("__carry"))
+    out = keyed.join(carry, ["idavl", "__day"], "left")
+    return out.withColumn("__run", F.coalesce("__in_day", "__carry")).drop("__day", "__start_key", "__in_day", "__carry")
+
+
 def point_visits(clean: DataFrame) -> DataFrame:
     """Maximal runs of one vehicle's readings at the same notable point and line."""
-    w = vehicle_window()
-    prev_point = F.lag("idponto").over(w)
-    prev_line = F.lag("idlinha").over(w)
-    start = prev_point.isNull() | (prev_point != F.col("idponto")) | (prev_line != F.col("idlinha"))
-    flagged = clean.select("idavl", "idlinha", "idponto", "unit_time", *[c for c in VEHICLE_ORDER_COLUMNS if c not in ("idlinha", "idponto", "unit_time")], start.alias("__start"))
-    numbered = flagged.select("idavl", "idlinha", "idponto", "unit_time", runs(F.col("__start"), vehicle_window()).alias("__run"))
+    near = with_neighbours(clean, ["idponto", "idlinha"])
+    start = (
+        F.col("prev_idponto").isNull()
+        | (F.col("prev_idponto") != F.col("idponto"))
+        | (F.col("prev_idlinha") != F.col("idlinha"))
+    )
+    numbered = run_keys(near, start)
     visits = numbered.where(F.col("idponto").isNotNull()).groupBy("idavl", "__run").agg(
         F.first("idlinha").alias("idlinha"),
         F.first("idponto").alias("idponto"),

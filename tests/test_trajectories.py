@@ -57,3 +57,22 @@ def test_route_progress_is_cumulative(spark):
     assert p[(0, 11)]["progress_m"] == p[(0, 11)]["length_m"]
     assert 1000 < p[(0, 11)]["length_m"] < 1050
     assert p[(0, 2)]["progress_m"] < p[(0, 3)]["progress_m"]
+
+
+def test_visits_span_midnight_and_days(spark):
+    from avlflow.operators.vehicles import point_visits
+
+    # A made-up vehicle: at point 5 across midnight, away, then at point 5 again across two days.
+    stamps = [
+        ("2026-03-02 23:50:00", 5), ("2026-03-02 23:59:00", 5), ("2026-03-03 00:05:00", 5),
+        ("2026-03-03 00:10:00", None), ("2026-03-03 08:00:00", 5), ("2026-03-05 09:00:00", 5),
+        ("2026-03-05 09:01:00", 6),
+    ]
+    rows = [(3, 9, dt.datetime.fromisoformat(t), None, -46.6, -23.5, 0, p, 1) for t, p in stamps]
+    clean = spark.createDataFrame(rows, CLEAN_SCHEMA)
+    got = sorted((r["idponto"], r["arrival"].isoformat(), r["n_readings"], r["dwell_s"]) for r in point_visits(clean).collect())
+    assert got == [
+        (5, "2026-03-02T23:50:00", 3, 900),
+        (5, "2026-03-03T08:00:00", 2, 176400),
+        (6, "2026-03-05T09:01:00", 1, 0),
+    ]
