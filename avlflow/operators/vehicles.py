@@ -168,39 +168,42 @@ def headways(visits: DataFrame) -> DataFrame:
 
 
 def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
-    """Runs of open-trip readings of one line, closed by a closed-trip reading that follows in time."""
+    """Runs of open-trip readings of one line, closed by a closed-trip reading that follows in time.
+
+    Neighbours and run numbers are computed per vehicle-day with stitched
+    boundaries, so a trip may run past midnight while no task sorts more
+    than a vehicle-day.
+    """
     seq = clean.where(F.col("evento").isin(EVENT_TRIP_OPEN, EVENT_TRIP_CLOSED))
-    w = vehicle_window()
-    rn = F.row_number().over(w)
-    prev_event, prev_line, prev_time = F.lag("evento").over(w), F.lag("idlinha").over(w), F.lag("unit_time").over(w)
-    next_event, next_line, next_time = F.lead("evento").over(w), F.lead("idlinha").over(w), F.lead("unit_time").over(w)
+    near = with_neighbours(seq, ["evento", "idlinha", "unit_time"], previous=True, following=True)
     is_open = F.col("evento") == EVENT_TRIP_OPEN
-    continues = (prev_event == EVENT_TRIP_OPEN) & (prev_line == F.col("idlinha")) & (seconds_between(prev_time, F.col("unit_time")) <= max_gap_s)
-    closes = (next_event == EVENT_TRIP_CLOSED) & (next_line == F.col("idlinha")) & (seconds_between(F.col("unit_time"), next_time) <= max_gap_s)
-    staged = seq.select(
-        "idavl", "idlinha", "unit_time", "evento", rn.alias("__rn"),
-        (is_open & ~F.coalesce(continues, F.lit(False))).alias("__start"),
-        F.coalesce(closes, F.lit(False)).alias("__closes"),
+    continues = (
+        (F.col("prev_evento") == EVENT_TRIP_OPEN)
+        & (F.col("prev_idlinha") == F.col("idlinha"))
+        & (seconds_between("prev_unit_time", "unit_time") <= max_gap_s)
+    )
+    closes = (
+        (F.col("next_evento") == EVENT_TRIP_CLOSED)
+        & (F.col("next_idlinha") == F.col("idlinha"))
+        & (seconds_between("unit_time", "next_unit_time") <= max_gap_s)
     )
-    numbered = staged.select("*", runs(F.col("__start"), vehicle_window_rn()).alias("__trip"))
+    staged = near.withColumn("__closes", F.coalesce(closes, F.lit(False)))
+    numbered = run_keys(staged, is_open & ~F.coalesce(continues, F.lit(False)))
+    order = F.struct(*[F.col(c) for c in VEHICLE_ORDER_COLUMNS])
     return (
-        numbered.where(F.col("evento") == EVENT_TRIP_OPEN)
-        .groupBy("idavl", "__trip")
+        numbered.where(is_open)
+        .groupBy("idavl", "__run")
         .agg(
             F.first("idlinha").alias("idlinha"),
             F.min("unit_time").alias("trip_start"),
             F.max("unit_time").alias("trip_end"),
             F.count(F.lit(1)).alias("n_readings"),
-            F.max_by("__closes", "__rn").alias("closed"),
+            F.max_by("__closes", order).alias("closed"),
         )
         .select("idavl", "idlinha", "trip_start", "trip_end", "n_readings", "closed")
     )
 
 
-def vehicle_window_rn() -> Window:
-    return Window.partitionBy("idavl").orderBy("__rn")
-
-
 def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH, max_rounds: int = 50) -> DataFrame:
     """Remove isolated jumps: readings too fast both from their predecessor and to their successor.
 

@@ -76,3 +76,25 @@ def test_visits_span_midnight_and_days(spark):
         (5, "2026-03-03T08:00:00", 2, 176400),
         (6, "2026-03-05T09:01:00", 1, 0),
     ]
+
+
+def test_trip_runs_past_midnight(spark):
+    from avlflow.operators.vehicles import trips
+
+    # A made-up night trip: open readings either side of midnight, closed after it.
+    stamps = [("2026-03-02 23:40:00", 0), ("2026-03-02 23:55:00", 0), ("2026-03-03 00:10:00", 0), ("2026-03-03 00:20:00", 64)]
+    rows = [(4, 9, dt.datetime.fromisoformat(t), None, -46.6, -23.5, e, None, 1) for t, e in stamps]
+    got = [(r["trip_start"].isoformat(), r["trip_end"].isoformat(), r["n_readings"], r["closed"]) for r in trips(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()]
+    assert got == [("2026-03-02T23:40:00", "2026-03-03T00:10:00", 3, True)]
+
+
+def test_off_route_run_across_midnight(spark):
+    from avlflow.streaming.analytics import off_route_runs
+
+    # Made-up matched readings: off route from 23:58 to 00:03, then back on route.
+    stamps = [("2026-03-02 23:50:00", 0.001), ("2026-03-02 23:58:00", 0.01), ("2026-03-02 23:59:00", 0.02),
+              ("2026-03-03 00:01:00", 0.01), ("2026-03-03 00:03:00", 0.05), ("2026-03-03 00:04:00", None)]
+    rows = [(8, 9, dt.datetime.fromisoformat(t), None, -46.6, -23.5, 0, None, d) for t, d in stamps]
+    df = spark.createDataFrame(rows, "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, longitude double, latitude double, evento int, idponto int, shape_distance double")
+    got = [(r["alert_start"].isoformat(), r["alert_end"].isoformat(), r["n_readings"]) for r in off_route_runs(df).collect()]
+    assert got == [("2026-03-02T23:58:00", "2026-03-03T00:03:00", 4)]
