@@ -1,8 +1,9 @@
 """Per-vehicle sequences over clean readings: steps, runs, visits, trips and positions.
 
 Sequences follow the vehicle order of ``cleaning.vehicle_order``.  Steps
-between neighbours use window functions partitioned by vehicle; per-vehicle
-summaries use aggregations with map-side partial aggregation.
+between neighbours and runs use window functions partitioned by vehicle and
+service day, with day boundaries stitched from one row per vehicle-day;
+per-vehicle summaries use aggregations with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -20,10 +21,6 @@ SILENCE_S = 600
 TRIP_GAP_S = 1800
 
 
-def vehicle_window() -> Window:
-    return Window.partitionBy("idavl").orderBy(*vehicle_order())
-
-
 def vehicle_day_window() -> Window:
     """Vehicle order within one vehicle and service day."""
     return Window.partitionBy("idavl", "__day").orderBy(*vehicle_order())
@@ -109,11 +106,6 @@ def last_positions(clean: DataFrame) -> DataFrame:
     )
 
 
-def runs(starts: Column, order: Window) -> Column:
-    """Running count of run starts: an id for each maximal run."""
-    return F.sum(F.when(starts, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-
-
 def run_keys(df: DataFrame, starts: Column) -> DataFrame:
     """Give every reading the key of the run it belongs to: the order of that run's first reading.
 
