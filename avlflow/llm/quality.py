@@ -152,3 +152,16 @@ def score(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, score double")
+
+
+def accepted(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD, text_column: str = "text") -> DataFrame:
+    """The rows whose text scores ``threshold`` or more, with all their columns.
+
+    Tasks filter the batches they read, so no row is shuffled or joined.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, text_column):
+            yield block.rows.filter(pa.array(model.scores(block) >= threshold))
+
+    return docs.mapInArrow(run, docs.schema)
