@@ -25,6 +25,9 @@ from avlflow.llm.textblocks import WHITE_SPACE, TextBlock, byte_table, find_word
 
 THRESHOLD = 0.7
 
+# Text bytes handled at once: each character takes several numbers.
+BLOCK_BYTES = 2 << 20
+
 # Labelled documents that training reads at most; a model this size gains little from more.
 SAMPLE_ROWS = 4000
 
@@ -94,7 +97,7 @@ def train(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
     """Fit vectors and softmax layer in ``STEPS`` steps, whatever the number of documents."""
     docs = []
     batch = pa.record_batch([pa.array(texts, pa.string())], ["text"])
-    for block in text_blocks(iter([batch])):
+    for block in text_blocks(iter([batch]), block_bytes=BLOCK_BYTES):
         sets = list(features(block))
         for i in range(len(block.rows)):
             bucket = np.concatenate([b[first[i] : first[i + 1]] for b, first in sets])
@@ -147,7 +150,7 @@ def score(docs: DataFrame, model: QualityModel, id_column: str = "doc_id", text_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=BLOCK_BYTES):
             yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.array(model.scores(block))], ["id", "score"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
@@ -161,7 +164,7 @@ def accepted(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD,
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, text_column):
+        for block in text_blocks(batches, text_column, BLOCK_BYTES):
             yield block.rows.filter(pa.array(model.scores(block) >= threshold))
 
     return docs.mapInArrow(run, docs.schema)
