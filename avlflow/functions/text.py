@@ -15,6 +15,9 @@ WHITESPACE = " \t\r\n"
 # An optionally signed decimal integer; leading zeros are allowed.
 INT_PATTERN = r"^[+-]?[0-9]+\z"
 
+# Any decimal notation, with surrounding white space: no type suffix, no hexadecimal.
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 # A plain decimal number: sign, digits, optional fraction and exponent.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
@@ -61,13 +64,19 @@ def finite_decimal(c: Column | str) -> Column:
 
 
 def finite_number(c: Column | str) -> Column:
-    """Double value of any numeric text whose value is finite, else NULL.
+    """Double value of text in any decimal notation whose value is finite, else NULL.
 
     Used where a coordinate is only required to read as a number, as in the
-    streaming matcher; ``NaN`` and infinities give NULL.
+    streaming matcher.  A cast alone would also accept ``1d``, ``2f`` and ``0x1p3``.
     """
-    d = col_of(c).try_cast("double")
-    return F.when(~F.isnan(d) & (F.abs(d) < F.lit(float("inf"))), d)
+    c = col_of(c)
+    d = c.try_cast("double")
+    return F.when(c.rlike(NUMBER_PATTERN) & (F.abs(d) < F.lit(float("inf"))), d)
+
+
+def line_number(code: Column | str) -> Column:
+    """The line that a code as typed stands for: white space around it does not count."""
+    return strict_int(strip_ws(code))
 
 
 def empty_to_null(c: Column | str) -> Column:

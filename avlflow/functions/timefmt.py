@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from avlflow.functions.text import col_of
 
-ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
-DMY_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
+ISO_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+DMY_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
 
 # Offset of the feed's local wall-clock time from UTC, in seconds (UTC-3).
 LOCAL_UTC_OFFSET_S = -3 * 3600

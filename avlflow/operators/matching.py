@@ -31,7 +31,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlflow.functions.text import col_of
@@ -247,6 +247,17 @@ def match_nearest_vertex(
     return chosen.select(*cols, F.inline(rows))
 
 
-def filter_route_shape(shapes: DataFrame, line: int) -> DataFrame:
-    """All vertices of one line; the equality reaches the scan as a pushed filter."""
-    return shapes.where(F.col("line_id") == F.lit(line))
+def filter_route_shape(shapes: DataFrame, line: Column | int) -> DataFrame:
+    """All vertices of one line (a number or a constant expression); the equality reaches the scan as a pushed filter."""
+    return shapes.where(F.col("line_id") == (line if isinstance(line, Column) else F.lit(line)))
+
+
+def number_shape_points(shapes: DataFrame, order_by: tuple[str, ...] = (), name: str = "shape_idx") -> DataFrame:
+    """Number each line's vertices from 1 in the order of some columns.
+
+    Without columns, vertices count in the order in which the table is read.
+    """
+    order = [F.col(c) for c in order_by] or [F.monotonically_increasing_id()]
+    ordered = shapes.withColumn("__order", F.struct(*order))
+    place = F.row_number().over(Window.partitionBy("line_id").orderBy("__order"))
+    return ordered.withColumn(name, place.cast("bigint")).drop("__order")

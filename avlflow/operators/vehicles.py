@@ -8,6 +8,8 @@ per-vehicle summaries use aggregations with map-side partial aggregation.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,34 +37,29 @@ def with_neighbours(df: DataFrame, cols: list[str], previous: bool = True, follo
     previous (next) day with readings, found from one pre-aggregated row per
     vehicle-day.  Days are contiguous in vehicle order because the unit
     time leads the order, so the result equals a window over the whole
-    history.  Adds ``prev_<col>`` / ``next_<col>``.
+    history.  Adds ``prev_<col>`` / ``next_<col>``, and the service day as ``__day``,
+    by which the rows are then partitioned.
     """
-    order_cols = list(VEHICLE_ORDER_COLUMNS)
     keyed = df.withColumn("__day", F.to_date("unit_time"))
     w = vehicle_day_window()
-    out = keyed
-    for c in cols:
-        if previous:
-            out = out.withColumn(f"prev_{c}", F.lag(c).over(w))
-        if following:
-            out = out.withColumn(f"next_{c}", F.lead(c).over(w))
-    def payload():
-        return F.struct(*[F.col(c) for c in order_cols], *[F.col(c).alias(f"__v_{c}") for c in cols])
-
-    ends = keyed.groupBy("idavl", "__day").agg(F.min(payload()).alias("__first"), F.max(payload()).alias("__last"))
+    added = {}
+    if previous:
+        added |= {"__opens": F.lag(F.lit(1)).over(w).isNull(), **{f"prev_{c}": F.lag(c).over(w) for c in cols}}
+    if following:
+        added |= {"__ends": F.lead(F.lit(1)).over(w).isNull(), **{f"next_{c}": F.lead(c).over(w) for c in cols}}
+    out = keyed.withColumns(added)
+    payload = F.struct(*VEHICLE_ORDER_COLUMNS, *[F.col(c).alias(f"__v_{c}") for c in cols])
+    ends = keyed.groupBy("idavl", "__day").agg(F.min(payload).alias("__first"), F.max(payload).alias("__last"))
     dw = Window.partitionBy("idavl").orderBy("__day")
-    bounds = ends.select(
-        "idavl", "__day",
-        F.lag("__last").over(dw).alias("__before"),
-        F.lead("__first").over(dw).alias("__after"),
-    )
+    bounds = ends.select("idavl", "__day", F.lag("__last").over(dw).alias("__before"), F.lead("__first").over(dw).alias("__after"))
     out = out.join(bounds, ["idavl", "__day"], "left")
+    stitched = {}
     for c in cols:
         if previous:
-            out = out.withColumn(f"prev_{c}", F.when(F.lag(F.lit(1)).over(w).isNull(), F.col(f"__before.__v_{c}")).otherwise(F.col(f"prev_{c}")))
+            stitched[f"prev_{c}"] = F.when(F.col("__opens"), F.col(f"__before.__v_{c}")).otherwise(F.col(f"prev_{c}"))
         if following:
-            out = out.withColumn(f"next_{c}", F.when(F.lead(F.lit(1)).over(w).isNull(), F.col(f"__after.__v_{c}")).otherwise(F.col(f"next_{c}")))
-    return out.drop("__before", "__after", "__day")
+            stitched[f"next_{c}"] = F.when(F.col("__ends"), F.col(f"__after.__v_{c}")).otherwise(F.col(f"next_{c}"))
+    return out.withColumns(stitched).drop("__before", "__after", "__opens", "__ends")
 
 
 def with_previous(clean: DataFrame) -> DataFrame:
@@ -114,10 +111,11 @@ def run_keys(df: DataFrame, starts: Column) -> DataFrame:
     within a vehicle-day by a window over that day, and into a day from the
     last run started on an earlier day through one row per vehicle-day, so
     no window covers more than a vehicle-day and a run can still span
-    midnight (or several days).  Adds ``__run``.
+    midnight (or several days).  ``df`` comes from ``with_neighbours``, so its rows already lie
+    together by vehicle and day.  Adds ``__run``.
     """
     order = F.struct(*[F.col(c) for c in VEHICLE_ORDER_COLUMNS])
-    keyed = df.withColumn("__day", F.to_date("unit_time")).withColumn("__start_key", F.when(starts, order))
+    keyed = df.withColumn("__start_key", F.when(starts, order))
     w = vehicle_day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
     keyed = keyed.withColumn("__in_day", F.last("__start_key", ignorenulls=True).over(w))
     per_day = keyed.groupBy("idavl", "__day").agg(F.max("__start_key").alias("__day_last"))
@@ -196,7 +194,7 @@ def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
     )
 
 
-def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH, max_rounds: int = 50) -> DataFrame:
+def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH) -> DataFrame:
     """Remove isolated jumps: readings too fast both from their predecessor and to their successor.
 
     Rounds repeat on the remaining readings until a round removes nothing;
@@ -210,7 +208,7 @@ def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH, max_ro
     kept = base.withColumn("__id", F.monotonically_increasing_id()).checkpoint()
     removed_all = None
     candidates = kept
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         def too_fast(t0, lat0, lon0, t1, lat1, lon1):
             gap = seconds_between(t0, t1)
             dist = haversine_m(lat0, lon0, lat1, lon1)

@@ -15,22 +15,20 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Setting: tasks over which to spread the rows of each table read, for tables stored as
+# fewer row groups than a machine has cores.  Unset, tables are read as they are stored.
+SPREAD_SETTING = "spark.avlflow.spreadRows"
+
+
 def load(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
     """Read table ``name`` under ``root``; Catalyst prunes columns and pushes filters to the scan.
 
-    A large table normally arrives as many files and row groups, one task
-    each.  When the scan plans fewer tasks than the session's default
-    parallelism (a table stored as one row group), its rows are spread
-    round-robin (no key columns, so column pruning still reaches the scan)
-    and the per-row work after the scan uses every core.  At scale the
-    condition is false and nothing is added.
+    The setting ``spark.avlflow.spreadRows`` adds a round-robin exchange right after the
+    scan; column pruning still reaches the scan.
     """
     df = spark.read.parquet(table_path(root, name))
-    if spread:
-        want = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < want:
-            df = df.repartition(want)
-    return df
+    tasks = spark.conf.get(SPREAD_SETTING, None)
+    return df.repartition(int(tasks)) if spread and tasks else df
 
 
 def stream_path(root: str, name: str) -> str:
