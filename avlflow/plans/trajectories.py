@@ -19,6 +19,6 @@ def map_match_trajectories(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bus_bunching_events(spark: SparkSession, root: str, max_gap_m: float = 200.0) -> DataFrame:
-    """Minutes in which two buses of a line and direction run closer than ``max_gap_m`` along the route."""
+    """Events in which two buses of a line and direction run closer than ``max_gap_m`` along the route."""
     tracks = map_match_trajectories(spark, root).where(F.col("shape_distance") <= ON_ROUTE_DEG)
     return trajectories.bunching(tracks, max_gap_m)

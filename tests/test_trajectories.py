@@ -1,6 +1,7 @@
 """Sequence-aware track matching and bunching on made-up routes and tracks."""
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import functions as F
 
@@ -35,20 +36,73 @@ def test_direction_follows_the_track(spark):
     assert sum(r["switched"] for r in got) == 1
 
 
-def test_bunching_compares_neighbours_only(spark):
-    t = dt.datetime(2026, 3, 2, 8, 0, 30)
+def _least_cost_directions(rows):
+    """Brute force: the cheapest of all direction sequences of one track on ``_route``."""
+    def progress(d, i):
+        return i * 101.97 if d == 0 else (10 - i) * 101.97
+
+    def cost(path):
+        total = 0.0
+        for k, (i, d) in enumerate(zip(rows, path)):
+            if k:
+                a, b = progress(path[k - 1], rows[k - 1]), progress(d, i)
+                if path[k - 1] == d:
+                    total += max(0.0, a - b)
+                else:
+                    total += 1.0 if 1019.7 - a <= 300 or b <= 300 else 500.0
+        return total
+
+    return min(itertools.product((0, 1), repeat=len(rows)), key=cost)
+
+
+def test_track_goes_on_over_midnight(spark):
+    # A made-up night bus standing in the middle of the route at midnight: after it, only the way before tells the direction.
+    places = [10, 8, 6, 5, 5, 5, 4, 2]
+    t0 = dt.datetime(2026, 3, 2, 23, 56)
+    rows = [(7, 1, t0 + dt.timedelta(minutes=k), None, -46.6 + i * 0.001, -23.5, 0, None, 1) for k, i in enumerate(places)]
+    rows += [(8, 1, t0 + dt.timedelta(minutes=k), None, -46.6 + i * 0.001, -23.5, 0, None, 1) for k, i in enumerate([2, 4, 5, 5, 5, 5, 5])]
+    got = trajectories.match_tracks(spark.createDataFrame(rows, CLEAN_SCHEMA), _route(spark)).orderBy("idavl", "unit_time").collect()
+    assert tuple(r["sentido"] for r in got if r["idavl"] == 7) == _least_cost_directions(places) == (1,) * 8
+    assert [r["sentido"] for r in got if r["idavl"] == 8] == [0] * 7
+
+
+def test_largest_line_codes_and_lines_without_shape(spark):
+    line = 2**31 - 1
+    shapes = _route(spark).withColumn("line_id", F.lit(line))
+    t0 = dt.datetime(2026, 3, 2, 8)
+    rows = [(7, code, t0, None, -46.6, -23.5, 0, None, 1) for code in (line, 5)]
+    got = trajectories.match_tracks(spark.createDataFrame(rows, CLEAN_SCHEMA), shapes).collect()
+    assert [r["idlinha"] for r in got] == [line]
+
+
+def _tracks(spark, buses):
+    """Made-up tracks of line 5 on a route of 5 km: bus -> [(seconds after 8:00, direction, metres)]."""
+    t0 = dt.datetime(2026, 3, 2, 8)
     rows = [
-        (1, 5, t, 0, 10, 0.0, 1500.0, False),
-        (2, 5, t, 0, 9, 0.0, 1100.0, False),
-        (3, 5, t, 0, 8, 0.0, 1000.0, False),
-        (4, 5, t, 1, 8, 0.0, 1050.0, False),
-        (5, 5, t + dt.timedelta(minutes=1), 0, 8, 0.0, 1090.0, False),
+        (bus, t0 + dt.timedelta(seconds=s), None, 5, 0.0, 0.0, 0, None, d, m, 5000.0)
+        for bus, readings in buses.items() for s, d, m in readings
     ]
-    tracks = spark.createDataFrame(
-        rows, "idavl int, idlinha int, unit_time timestamp_ntz, sentido int, shape_idx long, shape_distance double, progress_m double, switched boolean"
+    return spark.createDataFrame(
+        rows, "idavl int, unit_time timestamp_ntz, server_time timestamp_ntz, idlinha int, longitude double, latitude double, "
+        "evento int, idponto int, sentido int, progress_m double, length_m double"
     )
-    got = [(r["leader"], r["follower"], r["gap_m"]) for r in trajectories.bunching(tracks, 200.0).collect()]
-    assert got == [(2, 3, 100.0)]
+
+
+def test_bunching_is_one_event_at_the_same_instants(spark):
+    tracks = _tracks(spark, {
+        1: [(0, 0, 1000.0), (120, 0, 2200.0)],
+        # Always 100 m behind bus 1, but its readings come at other times.
+        2: [(15, 0, 1050.0), (105, 0, 1950.0)],
+        # Same places, other direction.
+        3: [(0, 1, 1000.0), (120, 1, 2200.0)],
+        # Passes the same places a minute later.
+        4: [(60, 0, 1000.0), (180, 0, 2200.0)],
+        # Two buses parked at a terminal.
+        5: [(0, 0, 4990.0), (120, 0, 4990.0)],
+        6: [(0, 0, 4995.0), (120, 0, 4995.0)],
+    })
+    got = trajectories.bunching(tracks, 200.0).collect()
+    assert [(r["leader"], r["follower"], r["event_start"].second, r["event_end"].minute, round(r["min_gap_m"])) for r in got] == [(1, 2, 30, 1, 100)]
 
 
 def test_route_progress_is_cumulative(spark):
