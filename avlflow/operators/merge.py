@@ -2,9 +2,10 @@
 
 Each merge appends only the rows that change: inserts and updates carry
 their new values, deletes a tombstone.  Versions are folders
-(``version=N``), so a merge never rewrites or removes earlier files, and the
+(``base=B/version=N``), so a merge never rewrites or removes earlier files, and the
 current table is the latest version of every key that is not a tombstone.
-A merge that finds no change writes nothing.
+A merge that finds no change writes nothing.  ``compact`` starts a new base
+from the current table; only the newest base is read.
 """
 
 from __future__ import annotations
@@ -23,32 +24,45 @@ class KeyedLog:
         self.schema = schema
 
     def _log(self) -> DataFrame | None:
-        full = T.StructType(self.schema.fields + [T.StructField("__deleted", T.BooleanType()), T.StructField("version", T.LongType())])
+        added = [("__deleted", T.BooleanType()), ("base", T.LongType()), ("version", T.LongType())]
+        full = T.StructType(self.schema.fields + [T.StructField(n, t) for n, t in added])
         try:
             return self.spark.read.schema(full).option("basePath", self.path).parquet(self.path)
         except AnalysisException:
             return None
 
-    def versions(self) -> int:
+    def newest(self) -> tuple[int, int]:
+        """The newest base and its newest version, both 0 for a table never written."""
         log = self._log()
-        if log is None:
-            return 0
-        v = log.agg(F.max("version")).first()[0]
-        return int(v) if v is not None else 0
+        # Both are folder names, so no column is read.
+        last = log.agg(F.max(F.struct("base", "version"))).first()[0] if log is not None else None
+        return (last["base"], last["version"]) if last else (0, 0)
 
     def current(self) -> DataFrame:
         log = self._log()
         if log is None:
             return self.spark.createDataFrame([], self.schema)
+        log = log.where(F.col("base") == self.newest()[0])
         latest = F.max("version").over(Window.partitionBy(*self.keys))
         return log.withColumn("__latest", latest).where((F.col("version") == F.col("__latest")) & ~F.col("__deleted")).select(*self.schema.fieldNames())
 
-    def append(self, changes: DataFrame, version: int) -> None:
-        changes.withColumn("version", F.lit(version).cast("bigint")).write.mode("append").partitionBy("version").parquet(self.path)
+    def _write(self, rows: DataFrame, base: int, version: int) -> None:
+        placed = rows.withColumn("base", F.lit(base).cast("bigint")).withColumn("version", F.lit(version).cast("bigint"))
+        placed.write.mode("append").partitionBy("base", "version").parquet(self.path)
+
+    def append(self, changes: DataFrame) -> None:
+        base, version = self.newest()
+        self._write(changes, base, version + 1)
+
+    def compact(self) -> None:
+        """Write the current table as a new base.  Folders of older bases are no longer read and may be deleted."""
+        self._write(self.current().withColumn("__deleted", F.lit(False)), self.newest()[0] + 1, 1)
 
 
-def row_fingerprint(cols: list[str]):
-    return F.xxhash64(*[F.col(c) for c in cols])
+def fingerprints(rows: DataFrame, group: str) -> DataFrame:
+    """Row count and sum of row hashes of each group: equal for equal groups, whatever their order."""
+    row = F.xxhash64(*[F.col(c) for c in rows.columns]).cast("decimal(38,0)")
+    return rows.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("h"))
 
 
 def diff_rows(new: DataFrame, cur: DataFrame, keys: list[str]) -> DataFrame:
@@ -69,39 +83,6 @@ def diff_rows(new: DataFrame, cur: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def merge_by_group(log: KeyedLog, new: DataFrame, group_col: str, max_broadcast_groups: int = 1_000_000) -> int:
-    """Merge ``new`` into ``log``, comparing only groups whose fingerprint changed.
-
-    A group (for example a line) is compared row by row only when its row
-    count or the sum of its row hashes differs; the other groups are not
-    touched.  Returns the number of rows appended.
-    """
-    cur = log.current()
-    cols = new.columns
-
-    def fp(df: DataFrame) -> DataFrame:
-        return df.groupBy(group_col).agg(F.count(F.lit(1)).alias("n"), F.sum(row_fingerprint(cols).cast("decimal(38,0)")).alias("h"))
-
-    a, b = fp(new).alias("a"), fp(cur).alias("b")
-    changed = (
-        a.join(b, a[group_col].eqNullSafe(b[group_col]), "full_outer")
-        .where(~(F.col("a.n").eqNullSafe(F.col("b.n")) & F.col("a.h").eqNullSafe(F.col("b.h"))))
-        .select(F.coalesce(F.col(f"a.{group_col}"), F.col(f"b.{group_col}")).alias(group_col))
-    ).checkpoint()
-    n_changed = changed.count()
-    if n_changed == 0:
-        return 0
-    if n_changed <= max_broadcast_groups:
-        changed = F.broadcast(changed)
-    new_c = new.join(changed, group_col, "left_semi")
-    cur_c = cur.join(changed, group_col, "left_semi")
-    changes = diff_rows(new_c, cur_c, log.keys).checkpoint()
-    n = changes.count()
-    if n:
-        log.append(changes, log.versions() + 1)
-    return n
-
-
 def merge_latest(log: KeyedLog, incoming: DataFrame, order_cols: list[str]) -> int:
     """Keep, per key, the row that comes last by ``order_cols``; append only rows that win.
 
@@ -115,5 +96,5 @@ def merge_latest(log: KeyedLog, incoming: DataFrame, order_cols: list[str]) -> i
     changes = wins.select(*log.schema.fieldNames(), F.lit(False).alias("__deleted")).checkpoint()
     n = changes.count()
     if n:
-        log.append(changes, log.versions() + 1)
+        log.append(changes)
     return n

@@ -207,7 +207,6 @@ def archive_readings_by_line_day(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "archive")
     rows = clean_feed(spark, root).withColumn("service_date", F.to_date("unit_time"))
     write_archive(rows, out)
-    write_archive(rows, out)
     return read_archive(spark, out)
 
 

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from avlflow import jobs
 from avlflow.operators.graph import connected_components
-from avlflow.operators.merge import KeyedLog, merge_by_group
+from avlflow.operators.matching import build_shape_index
 from avlflow.plans import merges, quality
+from avlflow.plans.feed import clean_feed, valid_feed
 from avlflow.plans.lines import line_groups, store_line_groups
+from avlflow.plans.matching import match_readings
+from avlflow.plans.vehicles import last_position_per_vehicle, read_archive, write_archive
 from avlflow.sources import jdbc, tables
 from avlflow.sources.files import write_json_new
 from tests.sqlcheck import data_root
@@ -78,30 +81,62 @@ def test_cluster_layout(spark, root):
     assert all(v == sorted(v) for v in by_part.values())
 
 
-def test_matched_merge_rerun_is_noop_and_only_changed_lines_rewrite(spark, root):
-    path = tempfile.mkdtemp() + "/t"
-    assert merges.upsert_matched(spark, root, path) > 0
-    assert merges.upsert_matched(spark, root, path) == 0
-    table = KeyedLog(spark, path, ["row_id"], merges.MATCHED_SCHEMA)
-    current = table.current()
-    line = current.groupBy("idlinha").count().orderBy("count").first()["idlinha"]
-    changed = current.withColumn("shape_distance", F.when(F.col("idlinha") == line, F.col("shape_distance") + 1).otherwise(F.col("shape_distance")))
-    written = merge_by_group(table, changed, "idlinha")
-    assert written == current.where(F.col("idlinha") == line).where("shape_distance IS NOT NULL").count()
-    assert sorted(table.current().collect(), key=repr) == sorted(changed.collect(), key=repr)
+def _rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_matched_merge_rewrites_only_what_changed(spark, root):
+    path = tempfile.mkdtemp()
+    readings, shapes = valid_feed(spark, root).checkpoint(), tables.load(spark, root, tables.SHAPES)
+    table = merges.matched_table(spark, path)
+
+    def expected(readings, shapes):
+        return _rows(match_readings(readings, build_shape_index(shapes)).select(*merges.MATCHED_SCHEMA.fieldNames()))
+
+    assert merges.upsert_matched(readings, shapes, path) == readings.count()
+    assert merges.upsert_matched(readings, shapes, path) == 0
+    assert _rows(table.current()) == expected(readings, shapes)
+
+    # One line's route moves: every matched reading of that line, and no other, is written.
+    line = table.current().where("shape_idx is not null").groupBy("idlinha").count().orderBy("count").first()["idlinha"]
+    shapes = shapes.withColumn("shape_pt_lat", F.col("shape_pt_lat") + F.when(F.col("line_id") == line, 0.5).otherwise(0.0))
+    assert merges.upsert_matched(readings, shapes, path) == readings.where(F.col("idlinha") == line).count()
+    assert _rows(table.current()) == expected(readings, shapes)
+
+    # One reading goes, one changes its line.
+    first, second = [r[0] for r in readings.where(F.col("idlinha") != line).orderBy("row_id").select("row_id").take(2)]
+    readings = readings.where(F.col("row_id") != first).withColumn("idlinha", F.when(F.col("row_id") == second, line).otherwise(F.col("idlinha")))
+    assert merges.upsert_matched(readings, shapes, path) == 2
+    assert _rows(table.current()) == expected(readings, shapes)
+
+    table.compact()
+    assert _rows(table.current()) == expected(readings, shapes)
+    assert merges.upsert_matched(readings, shapes, path) == 0
 
 
 def test_positions_reapply_is_noop(spark, root):
-    base = tempfile.mkdtemp()
-    merges.upsert_positions(spark, root, f"{base}/t", f"{base}/applied")
-    assert merges.upsert_positions(spark, root, f"{base}/t", f"{base}/applied") == 0
-    feed = tables.load(spark, root, tables.FEED, spread=False)
-    schema = spark.createDataFrame([], merges.POSITION_SCHEMA).schema
-    log = KeyedLog(spark, f"{base}/t", ["idavl"], schema)
-    before = sorted(log.current().collect(), key=repr)
-    name = feed.select("file_name").orderBy("file_name").first()[0]
-    assert merges.apply_feed_file(spark, feed, name, log) == 0
-    assert sorted(log.current().collect(), key=repr) == before
+    path = tempfile.mkdtemp()
+    feed = tables.load(spark, root, tables.FEED)
+    names = [r[0] for r in feed.select("file_name").distinct().orderBy("file_name").collect()]
+    # The first file alone, then the rest, then nothing.
+    assert merges.upsert_positions(feed.where(F.col("file_name") == names[-1]), path) == 1
+    assert merges.upsert_positions(feed, path) == len(names) - 1
+    assert merges.upsert_positions(feed, path) == 0
+    table = merges.position_table(spark, path)
+    before = _rows(table.current())
+    assert before == _rows(last_position_per_vehicle(spark, root).select(*merges.POSITION_SCHEMA.fieldNames()))
+    assert merges.apply_feed(feed.where(F.col("file_name") == names[0]), table) == 0
+    assert _rows(table.current()) == before
+
+
+def test_archive_rerun_leaves_the_rows(spark, root):
+    path = tempfile.mkdtemp() + "/archive"
+    rows = clean_feed(spark, root).withColumn("service_date", F.to_date("unit_time"))
+    write_archive(rows, path)
+    day = rows.agg(F.min("service_date")).first()[0]
+    write_archive(rows.where(F.col("service_date") == day), path)
+    back = read_archive(spark, path)
+    assert _rows(back) == _rows(rows.select(*back.columns))
 
 
 def test_approx_quantiles_within_rank_bound(spark, root):
