@@ -1,7 +1,8 @@
 """Database tables through Spark's JDBC source and sink.
 
-The URL and driver are parameters.  ``derby_url`` builds an embedded Derby
-URL for single-machine use and tests; a cluster passes the URL of a database
+The URL and driver are parameters; jobs without a URL of their own take it from the
+setting ``spark.avlflow.databaseUrl``.  ``derby_url`` builds an embedded Derby
+URL for single-machine use and tests; a cluster needs the URL of a database
 server that every executor can reach.
 """
 
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+URL_SETTING = "spark.avlflow.databaseUrl"
 
 
 def derby_url(folder: str) -> str:
@@ -18,45 +20,42 @@ def derby_url(folder: str) -> str:
     return f"jdbc:derby:{path}/db;create=true"
 
 
+def database_url(spark: SparkSession, folder: str) -> str:
+    """The database named in the session's settings; a local session without one gets Derby under ``folder``."""
+    url = spark.conf.get(URL_SETTING, None)
+    if url:
+        return url
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
+    return derby_url(folder)
+
+
 def quoted(name: str) -> str:
     """A table name quoted for SQL, so names with any characters keep their exact text."""
     return '"' + name.replace('"', '""') + '"'
 
 
-def _props(driver: str | None, extra: dict | None = None) -> dict:
-    props = dict(extra or {})
-    if driver:
-        props["driver"] = driver
-    return props
-
-
-def read_table(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    driver: str | None = DERBY_DRIVER,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Read a whole table; with a numeric ``partition_column`` and bounds the read runs in parallel."""
-    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
-    for k, v in _props(driver).items():
-        reader = reader.option(k, v)
-    if partition_column:
-        reader = (
-            reader.option("partitionColumn", partition_column)
-            .option("lowerBound", lower_bound)
-            .option("upperBound", upper_bound)
-            .option("numPartitions", num_partitions)
-        )
+def _options(url: str, table: str, driver: str | None) -> dict:
+    """Spark finds the driver of a database server by its URL, but not Derby's."""
+    driver = driver or (DERBY_DRIVER if url.startswith("jdbc:derby:") else None)
+    return {"url": url, "dbtable": table} | ({"driver": driver} if driver else {})
+
+
+def read_table(spark: SparkSession, url: str, table: str, driver: str | None = None, split_by: str | None = None, parts: int = 16) -> DataFrame:
+    """Read a whole table, in ``parts`` ranges of the whole-number column ``split_by`` where one is given.
+
+    Each range is a query of its own; rows without a value come with the first.
+    """
+    reader = spark.read.format("jdbc").options(**_options(url, table, driver))
+    if split_by:
+        column = quoted(split_by)
+        ends = f"(SELECT min({column}) AS {quoted('low')}, max({column}) AS {quoted('high')} FROM {table}) ends"
+        low, high = spark.read.format("jdbc").options(**_options(url, ends, driver)).load().first()
+        if low is not None and low < high:
+            reader = reader.options(partitionColumn=split_by, lowerBound=low, upperBound=high + 1, numPartitions=parts)
     return reader.load()
 
 
-def write_table(df: DataFrame, url: str, table: str, mode: str, driver: str | None = DERBY_DRIVER, batchsize: int = 10000) -> None:
+def write_table(df: DataFrame, url: str, table: str, mode: str, driver: str | None = None, batchsize: int = 10000) -> None:
     """Write ``df`` to ``table``: ``overwrite`` replaces it, ``append`` adds rows (creating it if missing)."""
-    writer = df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table).option("batchsize", batchsize)
-    for k, v in _props(driver).items():
-        writer = writer.option(k, v)
-    writer.save()
+    df.write.format("jdbc").mode(mode).options(**_options(url, table, driver), batchsize=batchsize).save()

@@ -54,6 +54,16 @@ def test_export_appends_each_run(spark):
     assert back.where("shape_distance IS NULL").count() == 2
 
 
+def test_table_read_in_ranges_is_whole(spark):
+    # Made-up rows, some without a value in the column that splits the table.
+    url = jdbc.derby_url(tempfile.mkdtemp())
+    rows = spark.range(100).select("id", F.when(F.col("id") % 9 != 0, F.col("id") % 40).alias("shape_idx"))
+    jdbc.write_table(rows, url, jdbc.quoted("sparkstream 42"), "overwrite")
+    back = jdbc.read_table(spark, url, jdbc.quoted("sparkstream 42"), split_by="shape_idx", parts=5)
+    assert back.rdd.getNumPartitions() == 5
+    assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
+
+
 def test_split_by_line_job(spark, tmp_path):
     # Made-up raw lines with a repeated code, a short line and a padded code.
     lines = [
