@@ -9,6 +9,8 @@ expression, so Spark runs it without Python on the executors.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,12 +29,17 @@ class Form:
 
 @dataclass(frozen=True)
 class CharacterClass:
-    """Runs of these characters are candidates where a window has at least ``bits`` of entropy per character."""
+    """Runs of these characters are candidates where a window has at least ``bits`` of entropy per character.
+
+    A run must also match ``needs``, and have at most ``longest`` characters if that is set.
+    """
 
     kind: str
     characters: str
     window: int
     bits: float
+    needs: str = ""
+    longest: int | None = None
 
 
 # Known forms, in the order in which spans with equal starts are listed.
@@ -45,10 +52,15 @@ FORMS = (
 _DIGITS = "0123456789"
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
-# Random strings of these windows have about 3.3 and 4.3 bits; words and joined words stay below 3.8.
+# Each threshold lies below the entropy of at least 94 in 100 random strings of one window over the class's own
+# characters.  Long words have as much in a window of 16, but no digits.  Runs of hexadecimal digits alone are left to
+# the first class, and mixed runs of 24 characters or more to the second.
 CLASSES = (
     CharacterClass("random_hex", _DIGITS + "abcdefABCDEF", window=20, bits=3.0),
     CharacterClass("random_text", _DIGITS + _LETTERS + _LETTERS.upper() + "+/_=-", window=24, bits=4.0),
+    CharacterClass("random_lower", _DIGITS + _LETTERS, window=16, bits=3.1, needs="(?=.*[0-9]).*[g-z]"),
+    CharacterClass("random_base32", _LETTERS.upper() + "234567", window=16, bits=3.0, needs="(?=.*[2-7]).*[G-Z]"),
+    CharacterClass("random_short", _DIGITS + _LETTERS + _LETTERS.upper(), window=16, bits=3.3, needs="(?=.*[0-9])(?=.*[a-z]).*[A-Z]", longest=23),
 )
 
 # Candidates that hold one of these are identifiers, counting rows or stand-ins, not secrets.
@@ -83,6 +95,21 @@ def _matches(text: Column, form: Form) -> Column:
     return F.aggregate(parts, start, step, lambda state: state["found"])
 
 
+def _runs(characters: str, least: int) -> Form:
+    return Form("run", f"[{re.escape(characters)}]{{{least},}}")
+
+
+def _within(spans: Column, find: Callable[[Column], Column]) -> Column:
+    """What ``find`` finds in the value of each span, at its place in the whole text."""
+
+    def moved(span: Column) -> Column:
+        return F.transform(
+            find(span["value"]), lambda part: F.struct((span["start"] + part["start"]).alias("start"), (span["start"] + part["end"]).alias("end"), part["value"].alias("value"))
+        )
+
+    return F.flatten(F.transform(spans, moved))
+
+
 def _times_log(count: Column) -> Column:
     return F.when(count > 0, count * F.log2(count)).otherwise(F.lit(0.0))
 
@@ -124,6 +151,11 @@ def _random_part(value: Column, kind: CharacterClass) -> Column:
     return F.when(F.size(F.array_distinct(chars)) >= 2**kind.bits, found)
 
 
+def _fits(value: Column, kind: CharacterClass) -> Column:
+    size = F.length(value)
+    return (size >= kind.window) & (size <= (kind.longest or 2**31 - 1)) & value.rlike(kind.needs)
+
+
 def _allowed(value: Column, allow_list: tuple[str, ...]) -> Column:
     return F.lit(False) if not allow_list else value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list))
 
@@ -144,16 +176,19 @@ def find_secrets(
 
     Returns one row per input row: ``id, known, random``, two arrays of spans
     (``start, rank, end, kind``; code points, end exclusive) sorted by start and then
-    by the order of the kinds.  The allow list applies to random strings only.  A
-    null text has no spans.  Other columns are ignored.
+    by the order of the kinds.  A string can be listed under several kinds.  The allow
+    list applies to random strings only.  A null text has no spans.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
     text = F.col("text")
+    # One scan of the text finds the runs in which those of every class lie.
+    anything = _runs("".join(sorted({char for kind in classes for char in kind.characters})), min(kind.window for kind in classes))
+    rows = rows.select("id", "text", _matches(text, anything).alias("runs"))
     known = [_listed(_matches(text, form), form.kind, rank) for rank, form in enumerate(forms)]
     random = []
     for rank, kind in enumerate(classes, len(forms)):
-        candidates = _matches(text, Form(kind.kind, f"[{kind.characters}]{{{kind.window},}}"))
-        suspicious = F.filter(candidates, lambda c: ~_allowed(c["value"], allow_list))
+        candidates = _within(F.col("runs"), lambda value: _matches(value, _runs(kind.characters, kind.window)))
+        suspicious = F.filter(candidates, lambda c: _fits(c["value"], kind) & ~_allowed(c["value"], allow_list))
         parts = F.transform(suspicious, lambda c: F.struct(c["start"].alias("at"), _random_part(c["value"], kind).alias("part")))
         spans = F.transform(
             F.filter(parts, lambda c: c["part"]["end"].isNotNull()),
