@@ -3,8 +3,9 @@
 Known forms are matched by pattern.  For the rest, runs of characters of one class are
 candidates.  A window slides over each, keeping the count of every character; the
 counts give the window's Shannon entropy.  Windows above the class's threshold make
-a span, unless the candidate is on the allow list.  Everything is a column
-expression, so Spark runs it without Python on the executors.
+a span.  Parts on the allow list are cut out of a candidate first, and what is left on
+either side is judged by itself.  Everything is a column expression, so Spark runs it
+without Python on the executors.
 """
 
 from __future__ import annotations
@@ -63,10 +64,10 @@ CLASSES = (
     CharacterClass("random_short", _DIGITS + _LETTERS + _LETTERS.upper(), window=16, bits=3.3, needs="(?=.*[0-9])(?=.*[a-z]).*[A-Z]", longest=23),
 )
 
-# Candidates that hold one of these are identifiers, counting rows or stand-ins, not secrets.
+# Parts of candidates that are identifiers, counting rows or stand-ins, not secrets.
 ALLOWED = (
     r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}",
-    r"(?i:0123456789|abcdefghij|example|placeholder|changeme|your_)",
+    r"(?i:0123456789(?:abcdef)?|abcdefghij(?:klmnopqrstuvwxyz(?:234567)?)?|example|placeholder|changeme|your_)",
     r"^[0-9]+$",
 )
 
@@ -156,8 +157,19 @@ def _fits(value: Column, kind: CharacterClass) -> Column:
     return (size >= kind.window) & (size <= (kind.longest or 2**31 - 1)) & value.rlike(kind.needs)
 
 
-def _allowed(value: Column, allow_list: tuple[str, ...]) -> Column:
-    return F.lit(False) if not allow_list else value.rlike("|".join(f"(?:{pattern})" for pattern in allow_list))
+def _not_allowed(value: Column, allow_list: tuple[str, ...]) -> Column:
+    """The parts of a candidate before, between and after those on the allow list."""
+    pattern = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    parts = F.arrays_zip(F.split(value, pattern, -1).alias("rest"), F.regexp_extract_all(value, F.lit(pattern), F.lit(0)).alias("allowed"))
+    kind = "struct<at: int, found: array<struct<start: int, end: int, value: string>>>"
+
+    def step(state: Column, part: Column) -> Column:
+        end = state["at"] + F.length(part["rest"])
+        span = F.struct(state["at"].alias("start"), end.alias("end"), part["rest"].alias("value"))
+        return F.struct((end + F.coalesce(F.length(part["allowed"]), F.lit(0))).alias("at"), F.array_append(state["found"], span).alias("found")).cast(kind)
+
+    start = F.struct(F.lit(0).alias("at"), F.array().alias("found")).cast(kind)
+    return F.aggregate(parts, start, step, lambda state: state["found"])
 
 
 def _listed(found: Column, kind: str, rank: int) -> Column:
@@ -188,7 +200,7 @@ def find_secrets(
     random = []
     for rank, kind in enumerate(classes, len(forms)):
         candidates = _within(F.col("runs"), lambda value: _matches(value, _runs(kind.characters, kind.window)))
-        suspicious = F.filter(candidates, lambda c: _fits(c["value"], kind) & ~_allowed(c["value"], allow_list))
+        suspicious = F.filter(_within(candidates, lambda value: _not_allowed(value, allow_list)), lambda c: _fits(c["value"], kind))
         parts = F.transform(suspicious, lambda c: F.struct(c["start"].alias("at"), _random_part(c["value"], kind).alias("part")))
         spans = F.transform(
             F.filter(parts, lambda c: c["part"]["end"].isNotNull()),
