@@ -22,13 +22,14 @@ FAN_IN_BITS = 3
 # Digests in the last run of a slice.
 SLICE_ROWS = 1 << 20
 
-_RUN = "slice int, run int, digest binary, bytes int, keep long, copies long"
+_RUN = "slice int, run int, digest binary, bytes int, keep long, row long, copies long"
 
 
 def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Fold neighbouring rows of the same text: the largest id stays, copies add up.
 
-    Texts are taken for equal only if digest and length both agree.
+    Of several rows with that id, the one with the smallest row number stays.  Texts are
+    taken for equal only if digest and length both agree.
     """
     held: pa.Table | None = None
     for batch in batches:
@@ -43,9 +44,12 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         new = (digest[1:] != digest[:-1]).any(axis=1) | (place[:, 1:] != place[:, :-1]).any(axis=0)
         edge = np.flatnonzero(np.concatenate([[True], new]))
         folded = table.take(pa.array(edge))
-        keep = pa.array(np.maximum.reduceat(table["keep"].to_numpy(), edge))
+        ids = table["keep"].to_numpy()
+        keep = np.maximum.reduceat(ids, edge)
+        stays = ids == np.repeat(keep, np.diff(np.append(edge, len(table))))
+        row = np.minimum.reduceat(np.where(stays, table["row"].to_numpy(), np.iinfo(np.int64).max), edge)
         copies = pa.array(np.add.reduceat(table["copies"].to_numpy(), edge))
-        folded = folded.set_column(4, "keep", keep).set_column(5, "copies", copies)
+        folded = folded.set_column(4, "keep", pa.array(keep)).set_column(5, "row", pa.array(row)).set_column(6, "copies", copies)
         held = folded.slice(len(folded) - 1)  # its text may go on in the next batch
         yield from folded.slice(0, len(folded) - 1).to_batches()
     if held is not None:
@@ -66,18 +70,22 @@ def merge_runs(runs: DataFrame, partitions: int) -> DataFrame:
 
 
 def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Group rows whose texts are equal without any change; of each group the largest id stays.
+    """Group rows whose texts are equal without any change; of each group one row with the largest id stays.
 
     Returns one row per input row: ``id, text_sha256, keep_id, group_size, kept``.
     A null text counts as empty.  A null id orders before all others, so it stays
-    only in a group without other ids.  Rows that repeat both id and text are one
-    record written twice and share its fate.  Other columns are ignored.
+    only in a group without other ids.  Of rows that repeat both id and text, one is
+    kept at most.  Other columns are ignored.
     """
     least = F.lit(-(2**63)).cast("long")
     text = F.coalesce(F.col(text_column), F.lit("")).cast("binary")
     rows = docs.select(
-        F.col(id_column).cast("long").alias("id"), F.sha2(text, 256).alias("text_sha256"), F.octet_length(text).alias("bytes"), F.spark_partition_id().alias("run")
-    ).checkpoint()
+        F.col(id_column).cast("long").alias("id"),
+        F.sha2(text, 256).alias("text_sha256"),
+        F.octet_length(text).alias("bytes"),
+        F.spark_partition_id().alias("run"),
+        F.monotonically_increasing_id().alias("row"),
+    ).checkpoint()  # row numbers must not change between the merge and the join
     partitions, total = rows.agg(F.max("run"), F.count("*")).first()
     slices = total // SLICE_ROWS + 1
     head = F.conv(F.substring("text_sha256", 1, 8), 16, 10).cast("long")  # 32 bits of the digest
@@ -87,9 +95,10 @@ def exact_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: st
         F.unhex("text_sha256").alias("digest"),
         "bytes",
         F.coalesce("id", least).alias("keep"),
+        "row",
         F.lit(1).cast("long").alias("copies"),
     )
     texts = merge_runs(runs, (partitions or 0) + 1).select(
-        F.lower(F.hex("digest")).alias("text_sha256"), "bytes", F.nullif("keep", least).alias("keep_id"), F.col("copies").alias("group_size")
+        F.lower(F.hex("digest")).alias("text_sha256"), "bytes", F.nullif("keep", least).alias("keep_id"), F.col("row").alias("keep_row"), F.col("copies").alias("group_size")
     )
-    return rows.join(texts, ["text_sha256", "bytes"]).select("id", "text_sha256", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"))
+    return rows.join(texts, ["text_sha256", "bytes"]).select("id", "text_sha256", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"))

@@ -11,7 +11,7 @@ are carried along up to the last stage.  Stages take null texts for empty ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avlflow.llm import decontamination, exact_dedup, pieces, quality, simhash
@@ -25,11 +25,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.accepted(docs, model)
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of all with the same text."""
-    copies = exact_dedup.exact_duplicates(docs).where("not kept").select("id", "text_sha256")
+def _listed(docs: DataFrame, found: DataFrame) -> Column:
+    """Whether a document's id and text are those of a row of ``found`` (``id, text_sha256``)."""
     text = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
-    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["id"]) & (text == copies["text_sha256"]), "left_anti")
+    return docs["doc_id"].eqNullSafe(found["id"]) & (text == found["text_sha256"])
+
+
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of all with the same text: one with the largest id."""
+    found = exact_dedup.exact_duplicates(docs).where("not kept").select("id", "text_sha256", F.expr("id <=> keep_id").alias("again")).checkpoint()
+    rest = docs.join(found, _listed(docs, found), "left_anti")
+    again = found.where("again")
+    if again.isEmpty():
+        return rest
+    # Rows that share id and text with the one that stays were all left out above; one of each comes back.
+    repeated = docs.join(again, _listed(docs, again), "left_semi")
+    row = repeated.select(F.struct(*repeated.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return rest.union(row.groupBy("doc_id", F.sha2(F.col("text").cast("binary"), 256)).agg(F.first("row").alias("row")).select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
