@@ -25,10 +25,13 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.accepted(docs, model)
 
 
+def _digest(text: Column) -> Column:
+    return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
+
+
 def _listed(docs: DataFrame, found: DataFrame) -> Column:
     """Whether a document's id and text are those of a row of ``found`` (``id, text_sha256``)."""
-    text = F.sha2(F.coalesce(docs["text"], F.lit("")).cast("binary"), 256)
-    return docs["doc_id"].eqNullSafe(found["id"]) & (text == found["text_sha256"])
+    return docs["doc_id"].eqNullSafe(found["id"]) & (_digest(docs["text"]) == found["text_sha256"])
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,15 +43,19 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
         return rest
     # Rows that share id and text with the one that stays were all left out above; one of each comes back.
     repeated = docs.join(again, _listed(docs, again), "left_semi")
-    row = repeated.select(F.struct(*repeated.columns).alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return rest.union(row.groupBy("doc_id", F.sha2(F.col("text").cast("binary"), 256)).agg(F.first("row").alias("row")).select("row.*"))
+    row = repeated.select(F.struct(*repeated.columns).alias("row"), "doc_id", "text")
+    return rest.union(row.groupBy("doc_id", _digest(F.col("text"))).agg(F.first("row").alias("row")).select("row.*"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; those without an id stay."""
-    found = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    copies = found.where("id <> component_id").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near copies; those without an id come last.
+
+    Different texts may share an id, so a document is known by its id and text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), F.col("doc_id").alias("id"), _digest(F.col("text")).alias("text_sha256"))
+    found = simhash.near_duplicates(docs.select(key.alias("key"), "text"), id_column="key", shingle_words=3, max_bits=3)
+    copies = found.where("id <> component_id").select("id.id", "id.text_sha256")
+    return docs.join(copies, _listed(docs, copies), "left_anti")
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
