@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from avlflow.llm.textblocks import WHITE_SPACE, Words, byte_strings, byte_table, covered, find_words, joined, lists, runs, text_blocks, xxh64
@@ -28,8 +28,9 @@ GROUP_WORDS = 8
 REFERENCE_BYTES = 8 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_PARCEL = "block long, hashes binary, ids binary, starts binary, sizes binary"
-_NAMES = ["block", "hashes", "ids", "starts", "sizes"]
+_PARCEL = "block long, hashes binary, ids binary, digests binary, starts binary, sizes binary"
+_NAMES = ["block", "hashes", "ids", "digests", "starts", "sizes"]
+_RUN = "id long, digest long, start int, size int"
 
 
 def _phrases(words: np.ndarray, size: int) -> np.ndarray:
@@ -62,15 +63,25 @@ def _first_places(hashes: np.ndarray, place: np.ndarray) -> np.ndarray:
     return out
 
 
-def _parcels(block: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+def _ranks(ids: np.ndarray, digests: np.ndarray) -> np.ndarray:
+    """Places in the order of documents: by id, and by digest where texts share an id."""
+    order = np.lexsort((digests, ids))
+    new = (np.diff(ids[order]) != 0) | (np.diff(digests[order]) != 0)
+    out = np.zeros(len(ids), np.int64)
+    out[order[1:]] = np.cumsum(new)
+    return out
+
+
+def _parcels(block: np.ndarray, hashes: np.ndarray, ids: np.ndarray, digests: np.ndarray, doc: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
     """One row per reference block, runs of consecutive windows written once.
 
-    Without hashes, the runs are windows already known to repeat.
+    ``doc`` gives each window's place in ``ids`` and ``digests``.  Without hashes, the
+    runs are windows already known to repeat.
     """
     order = np.argsort(block, kind="stable")
-    block, ids, starts = block[order], ids[order], starts[order]
+    block, doc, starts = block[order], doc[order], starts[order]
     parcel = np.concatenate([[True], np.diff(block) != 0])
-    new = parcel | np.concatenate([[True], (np.diff(ids) != 0) | (np.diff(starts) != 1)])
+    new = parcel | np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(starts) != 1)])
     run, edge = np.flatnonzero(new), np.flatnonzero(parcel)
     in_run = np.append(np.searchsorted(run, edge), len(run))
     sizes = np.diff(np.append(run, len(block)))
@@ -78,7 +89,8 @@ def _parcels(block: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.
     columns = [
         pa.array(block[edge]),
         byte_strings((hashes[order] if len(hashes) else hashes).view(np.uint8), of_hashes * 8),
-        byte_strings(ids[run].view(np.uint8), in_run * 8),
+        byte_strings(ids[doc[run]].view(np.uint8), in_run * 8),
+        byte_strings(digests[doc[run]].view(np.uint8), in_run * 8),
         byte_strings(starts[run].astype(np.int32).view(np.uint8), in_run * 4),
         byte_strings(sizes.astype(np.int32).view(np.uint8), in_run * 4),
     ]
@@ -88,30 +100,34 @@ def _parcels(block: np.ndarray, hashes: np.ndarray, ids: np.ndarray, starts: np.
 def _resolve(rows: list[tuple[bytes, ...]]) -> pa.RecordBatch:
     """All windows of one reference block: the runs that an earlier place also has."""
     hashes = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
-    ids = np.frombuffer(b"".join(r[1] for r in rows), np.int64)
-    starts, sizes = (np.frombuffer(b"".join(r[i] for r in rows), np.int32).astype(np.int64) for i in (2, 3))
+    ids, digests = (np.frombuffer(b"".join(r[i] for r in rows), np.int64) for i in (1, 2))
+    starts, sizes = (np.frombuffer(b"".join(r[i] for r in rows), np.int32).astype(np.int64) for i in (3, 4))
     first = np.cumsum(sizes) - sizes
-    doc = np.repeat(ids, sizes)
-    start = np.arange(len(doc)) - np.repeat(first, sizes) + np.repeat(starts, sizes)
+    run = np.repeat(np.arange(len(sizes)), sizes)
+    start = np.arange(len(run)) - first[run] + starts[run]
     order = np.argsort(hashes)
     same = np.diff(hashes[order]) == 0
     again = order[np.concatenate([[False], same]) | np.concatenate([same, [False]])] if len(order) else order
-    _, rank = np.unique(doc[again], return_inverse=True)
-    late = again[~_first_places(hashes[again], (rank.astype(np.int64) << 32) | start[again])]
-    late = late[np.lexsort((start[late], doc[late]))]
-    return _found(doc[late], start[late])
+    place = (_ranks(ids, digests)[run[again]] << 32) | start[again]
+    late = ~_first_places(hashes[again], place)
+    again, place = again[late], place[late]
+    order = np.argsort(place)
+    again, place = again[order], place[order]
+    new = np.flatnonzero(np.concatenate([[True], np.diff(place) != 1])) if len(place) else np.zeros(0, np.int64)
+    doc = run[again[new]]
+    return _found(ids[doc], digests[doc], start[again[new]], np.diff(np.append(new, len(place))))
 
 
-def _found(doc: np.ndarray, start: np.ndarray) -> pa.RecordBatch:
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(start) != 1)])) if len(doc) else np.zeros(0, np.int64)
-    size = np.diff(np.append(new, len(doc)))
-    return pa.RecordBatch.from_arrays([pa.array(doc[new]), pa.array(start[new].astype(np.int32)), pa.array(size.astype(np.int32))], ["id", "start", "size"])
+def _found(ids: np.ndarray, digests: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(digests), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32))], ["id", "digest", "start", "size"])
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
-    """Runs of windows (``id, start, size``) whose words also start earlier in the table.
+    """Runs of windows (``id, digest, start, size``) whose words also start earlier in the table.
 
-    ``docs`` has a long ``id``, which orders the documents, and ``text``.
+    ``docs`` has ``text``, a long ``id``, which orders the documents, and a long
+    ``digest`` of the text, which orders those that share an id.  Rows with equal id
+    and digest are taken for one.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // reference_bytes + 1
@@ -132,20 +148,19 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, referenc
             window = _phrases(hashes, window_words)[at]
             target = (_smallest_groups(_phrases(hashes, group), window_words - group + 1)[at] % np.uint64(blocks)).astype(np.int64)
             ids = block.rows.column(0).to_numpy(zero_copy_only=False)
-            _, rank = np.unique(ids, return_inverse=True)
-            new = _first_places(window, (rank[doc].astype(np.int64) << 32) | start)
-            yield _parcels(target[new], window[new], ids[doc[new]], start[new])
+            digests = block.rows.column(1).to_numpy(zero_copy_only=False)
+            new = _first_places(window, (_ranks(ids, digests)[doc] << 32) | start)
+            yield _parcels(target[new], window[new], ids, digests, doc[new], start[new])
             if not new.all():  # found within this block of texts
                 old = ~new
-                yield _parcels(ids[doc[old]] % blocks, window[:0], ids[doc[old]], start[old])
+                yield _parcels(digests[doc[old]] % blocks, window[:0], ids, digests, doc[old], start[old])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
         for batch in batches:
             for block, *parcel in zip(*(c.to_pylist() for c in batch.columns)):
                 if not parcel[0]:
-                    ids, starts, sizes = (np.frombuffer(p, t) for p, t in zip(parcel[1:], (np.int64, np.int32, np.int32)))
-                    yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts), pa.array(sizes)], ["id", "start", "size"])
+                    yield _found(*(np.frombuffer(p, t) for p, t in zip(parcel[1:], (np.int64, np.int64, np.int32, np.int32))))
                     continue
                 if block != current and rows:
                     yield _resolve(rows)
@@ -155,8 +170,8 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, referenc
         if rows:
             yield _resolve(rows)
 
-    parcels = docs.select("id", "text").mapInArrow(send, _PARCEL)
-    return parcels.repartition("block").sortWithinPartitions("block").mapInArrow(look_up, "id long, start int, size int")
+    parcels = docs.select("id", "digest", "text").mapInArrow(send, _PARCEL)
+    return parcels.repartition("block").sortWithinPartitions("block").mapInArrow(look_up, _RUN)
 
 
 def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -169,13 +184,18 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns one row per input row: ``id, n_words, n_removed, removed`` (word
     ranges, end exclusive) and ``text``, the kept words joined by one space.  A
-    null text has no words.  A null id orders before all others.  Rows that share
-    an id are readings of one document: none is earlier than the other, and a
-    range found in one is cut from each.  Other columns are ignored.
+    null text has no words.  A null id orders before all others.  Texts that share an
+    id, or have none, are documents of their own, in the order of their digests; of
+    rows that repeat both id and text, one is the earliest.  Other columns are ignored.
     """
     least = F.lit(-(2**63)).cast("long")
-    rows = docs.select(F.col(id_column).alias("given"), F.coalesce(F.col(id_column).cast("long"), least).alias("id"), F.col(text_column).alias("text"))
-    found = repeated_windows(rows, window_words).groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    rows = docs.select(F.col(id_column).alias("given"), F.coalesce(F.col(id_column).cast("long"), least).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
+    found = repeated_windows(rows, window_words).groupBy("id", "digest").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes"))
+    if rows.groupBy("id", "digest").count().where("count > 1").isEmpty():
+        rows = rows.withColumn("again", F.lit(False))
+    else:  # all windows of a row's further copies occur in the first
+        rows = rows.withColumn("again", F.row_number().over(Window.partitionBy("id", "digest").orderBy("id")) > 1)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         in_word = byte_table(WHITE_SPACE)
@@ -187,6 +207,8 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             end = start + sizes.flatten().to_numpy(zero_copy_only=False) + window_words - 1
             limit = np.repeat(words.first[1:], counts)
             gone = covered(len(words.start), np.minimum(start, limit).astype(np.int64), np.minimum(end, limit).astype(np.int64))
+            n = np.diff(words.first)
+            gone |= np.repeat(block.rows.column(4).to_numpy(zero_copy_only=False) & (n >= window_words), n)
             before = np.concatenate([[0], np.cumsum(gone)])[words.first]
             doc, a, b = runs(words.first, gone)
             spans = pa.StructArray.from_arrays([pa.array(a), pa.array(b)], ["start", "end"])
@@ -194,7 +216,7 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             yield pa.RecordBatch.from_arrays(
                 [
                     block.rows.column(0),
-                    pa.array(np.diff(words.first)),
+                    pa.array(n),
                     pa.array(np.diff(before)),
                     lists(np.bincount(doc, minlength=len(counts)), spans),
                     joined(block.data, kept),
@@ -203,5 +225,5 @@ def without_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
             )
 
     kind = docs.schema[id_column].dataType.simpleString()
-    both = rows.join(found, "id", "left").select("given", "text", "starts", "sizes")
+    both = rows.join(found, ["id", "digest"], "left").select("given", "text", "starts", "sizes", "again")
     return both.mapInArrow(cut, f"id {kind}, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string")
