@@ -6,6 +6,8 @@ factors of a full window or more are duplicates.  The reference is indexed in
 blocks.  A window of words belongs to the block that the hash of its smallest
 word group names, so equal windows always meet, neighbouring windows mostly
 travel together, and each document asks every block that can hold part of it.
+Windows are counted first: a block that a common line would fill beyond a task's
+memory is split by the hash of the whole window, so equal windows still meet.
 Adjoining factors are checked too: a window across a factor's edge is looked up
 like any other, so a duplicate found there joins its neighbours.
 """
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from avlflow.llm.textblocks import WHITE_SPACE, Words, byte_strings, byte_table, covered, find_words, joined, lists, runs, text_blocks, xxh64
+from avlflow.llm.textblocks import WHITE_SPACE, TextBlock, Words, byte_strings, byte_table, covered, find_words, joined, lists, runs, text_blocks, xxh64
 
 WINDOW_WORDS = 20
 GROUP_WORDS = 8
@@ -122,39 +124,65 @@ def _found(ids: np.ndarray, digests: np.ndarray, starts: np.ndarray, sizes: np.n
     return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(digests), pa.array(starts.astype(np.int32)), pa.array(sizes.astype(np.int32))], ["id", "digest", "start", "size"])
 
 
-def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
-    """Runs of windows (``id, digest, start, size``) whose words also start earlier in the table.
+def _windows(block: TextBlock, window_words: int, blocks: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Document, first word, hash and reference block of every window in a block of texts."""
+    words = find_words(block.data, block.bounds, byte_table(WHITE_SPACE))
+    hashes = xxh64(block.data, words.start, words.end)
+    usable = np.maximum(np.diff(words.first) - window_words + 1, 0)
+    doc = np.repeat(np.arange(len(usable)), usable)
+    start = np.arange(len(doc)) - np.repeat(np.cumsum(usable) - usable, usable)
+    at = start + words.first[doc]
+    group = min(GROUP_WORDS, window_words)
+    target = _smallest_groups(_phrases(hashes, group), window_words - group + 1)[at] % np.uint64(blocks)
+    return doc, start, _phrases(hashes, window_words)[at], target.astype(np.int64)
 
-    ``docs`` has ``text``, a long ``id``, which orders the documents, and a long
-    ``digest`` of the text, which orders those that share an id.  Rows with equal id
-    and digest are taken for one.
+
+def window_parcels(docs: DataFrame, window_words: int = WINDOW_WORDS, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
+    """All windows of the documents, dealt to reference blocks of bounded size.
+
+    A block with more than ``reference_bytes / 2`` windows is split.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // reference_bytes + 1
-    group = min(GROUP_WORDS, window_words)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            found, n = np.unique(_windows(block, window_words, blocks)[3], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["block", "n"])
+
+    sizes = docs.select("text").mapInArrow(count, "block long, n long").groupBy("block").agg(F.sum("n").alias("n"))
+    large = sizes.where(F.col("n") > reference_bytes // 2).orderBy("block").collect()
+    split = np.array([row.block for row in large], np.int64)
+    parts = np.array([row.n * 4 // reference_bytes + 1 for row in large], np.int64)
+    first_part = blocks + np.cumsum(parts) - parts
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        in_word = byte_table(WHITE_SPACE)
         for block in text_blocks(batches):
-            words = find_words(block.data, block.bounds, in_word)
-            hashes = xxh64(block.data, words.start, words.end)
-            n = np.diff(words.first)
-            usable = np.maximum(n - window_words + 1, 0)
-            doc = np.repeat(np.arange(len(n)), usable)
-            start = np.arange(len(doc)) - np.repeat(np.cumsum(usable) - usable, usable)
-            at = start + words.first[doc]
-            if not len(at):
+            doc, start, window, target = _windows(block, window_words, blocks)
+            if not len(doc):
                 continue
-            window = _phrases(hashes, window_words)[at]
-            target = (_smallest_groups(_phrases(hashes, group), window_words - group + 1)[at] % np.uint64(blocks)).astype(np.int64)
-            ids = block.rows.column(0).to_numpy(zero_copy_only=False)
-            digests = block.rows.column(1).to_numpy(zero_copy_only=False)
+            if len(split):
+                which = np.minimum(np.searchsorted(split, target), len(split) - 1)
+                part = first_part[which] + (window % parts[which].astype(np.uint64)).astype(np.int64)
+                target = np.where(split[which] == target, part, target)
+            ids, digests = (block.rows.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
             new = _first_places(window, (_ranks(ids, digests)[doc] << 32) | start)
             yield _parcels(target[new], window[new], ids, digests, doc[new], start[new])
             if not new.all():  # found within this block of texts
                 old = ~new
                 yield _parcels(digests[doc[old]] % blocks, window[:0], ids, digests, doc[old], start[old])
 
+    return docs.select("id", "digest", "text").mapInArrow(send, _PARCEL)
+
+
+def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, reference_bytes: int = REFERENCE_BYTES) -> DataFrame:
+    """Runs of windows (``id, digest, start, size``) whose words also start earlier in the table.
+
+    ``docs`` has ``text``, a long ``id``, which orders the documents, and a long
+    ``digest`` of the text, which orders those that share an id.  Rows with equal id
+    and digest are taken for one.
+    """
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, rows = None, []
         for batch in batches:
@@ -170,7 +198,7 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, referenc
         if rows:
             yield _resolve(rows)
 
-    parcels = docs.select("id", "digest", "text").mapInArrow(send, _PARCEL)
+    parcels = window_parcels(docs, window_words, reference_bytes)
     return parcels.repartition("block").sortWithinPartitions("block").mapInArrow(look_up, _RUN)
 
 
