@@ -112,17 +112,17 @@ def _without(block: TextBlock, words: Words, hit: np.ndarray) -> pa.Array:
     return byte_strings(block.data[~gone], left, pa.large_string()).cast(pa.string())
 
 
-def _passes(benchmark: DataFrame, window_words: int) -> Iterator[Phrases]:
-    """The benchmark's phrases in parts of bounded size, at least one."""
+def _passes(benchmark: DataFrame, window_words: int) -> Iterator[tuple[Phrases, bool]]:
+    """The benchmark's phrases in parts of bounded size, at least one, and whether a part is the last."""
     ids, texts, held = [], [], 0
     for item, text in benchmark.toLocalIterator():
+        if held > PASS_BYTES:
+            yield read_phrases(ids, texts, window_words), False
+            ids, texts, held = [], [], 0
         ids.append(item)
         texts.append(text)
         held += len(text)
-        if held > PASS_BYTES:
-            yield read_phrases(ids, texts, window_words)
-            ids, texts, held = [], [], 0
-    yield read_phrases(ids, texts, window_words)
+    yield read_phrases(ids, texts, window_words), True
 
 
 def benchmark_overlap(
@@ -156,9 +156,11 @@ def benchmark_overlap(
         F.col(text_column).alias("text"),
     )
     questions = benchmark.select(F.col(item_column).cast("string"), F.col(item_text_column)).where(F.col(item_text_column).isNotNull())
-    parts = list(_passes(questions, window_words))
-    for i, phrases in enumerate(parts):
-        rows = _one_pass(rows, phrases, cut=i == len(parts) - 1)
+    for phrases, last in _passes(questions, window_words):
+        rows = _one_pass(rows, phrases, cut=last)
+        if not last:
+            rows = rows.checkpoint()  # done with these phrases before the next are read
+        del phrases
     length = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
     return rows.select("id", "n_words", length.alias("n_hit"), F.array_sort(F.array_distinct(F.array_compact("items"))).alias("items"), "spans", "text")
 
