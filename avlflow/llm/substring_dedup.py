@@ -1,15 +1,11 @@
 """Remove passages that already occur earlier in a document table.
 
-Every document is parsed against all text before it, as in relative Lempel-Ziv
-factoring: a factor is a longest run of words that an earlier place also has, and
-factors of a full window or more are duplicates.  The reference is indexed in
-blocks.  A window of words belongs to the block that the hash of its smallest
-word group names, so equal windows always meet, neighbouring windows mostly
-travel together, and each document asks every block that can hold part of it.
-Windows are counted first: a block that a common line would fill beyond a task's
-memory is split by the hash of the whole window, so equal windows still meet.
-Adjoining factors are checked too: a window across a factor's edge is looked up
-like any other, so a duplicate found there joins its neighbours.
+Every window of words is looked up by its hash among all windows before it, and
+overlapping or adjoining windows that were found make one passage.  The reference is
+indexed in blocks.  A window belongs to the block that the hash of its smallest word
+group names, so equal windows always meet, and neighbouring windows mostly travel
+together.  Windows are counted first: a block that a common line would fill beyond a
+task's memory is split by the hash of the whole window, so equal windows still meet.
 """
 
 from __future__ import annotations
