@@ -1,18 +1,21 @@
 """Reports over whole tables, one for each operator of this package.
 
 Each takes the folder that holds the tables ``documents``, ``labels`` and
-``benchmark`` as Parquet datasets, and returns one row per document with ids, counts and
+``benchmark``, and ``embeddings`` as Parquet datasets, and returns one row per document or vector with ids, counts and
 digests to compare runs by.  The operators themselves return texts and spans.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from avlflow.llm import decontamination, exact_dedup, pieces, quality, secrets, sharding, simhash, substring_dedup
+from avlflow.llm import vector_codes as vector_compression
+from avlflow.operators.joins import dimension_join
 
 SHARDS = 16
 
@@ -101,3 +104,13 @@ def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
         _sha256(F.array_join("items", ",")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Compress every embedding to a short code, with the error of each and of each label's vectors."""
+    encoded, codebooks = vector_compression.compress(_table(spark, root, "embeddings"), "embedding", "vec_id", ["vec_id", "label"])
+    encoded = encoded.checkpoint()
+    labels = encoded.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    joined = dimension_join(encoded, labels, on=F.col("label").eqNullSafe(F.col("same_label")), how="inner", small_rows=labels.count())
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return joined.select("vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
