@@ -157,40 +157,34 @@ def headways(visits: DataFrame) -> DataFrame:
     )
 
 
-def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
-    """Runs of open-trip readings of one line, closed by a closed-trip reading that follows in time.
+def trip_readings(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
+    """Readings that belong to a trip, with the trip's first reading as ``trip`` and whether they close it as ``closes``.
 
-    Neighbours and run numbers are computed per vehicle-day with stitched
+    A trip is a run of open-trip readings of one line and the closed-trip reading that
+    follows it in time.  Neighbours and run numbers are computed per vehicle-day with stitched
     boundaries, so a trip may run past midnight while no task sorts more
     than a vehicle-day.
     """
     seq = clean.where(F.col("evento").isin(EVENT_TRIP_OPEN, EVENT_TRIP_CLOSED))
-    near = with_neighbours(seq, ["evento", "idlinha", "unit_time"], previous=True, following=True)
-    is_open = F.col("evento") == EVENT_TRIP_OPEN
+    near = with_neighbours(seq, ["evento", "idlinha", "unit_time"])
     continues = (
         (F.col("prev_evento") == EVENT_TRIP_OPEN)
         & (F.col("prev_idlinha") == F.col("idlinha"))
         & (seconds_between("prev_unit_time", "unit_time") <= max_gap_s)
     )
-    closes = (
-        (F.col("next_evento") == EVENT_TRIP_CLOSED)
-        & (F.col("next_idlinha") == F.col("idlinha"))
-        & (seconds_between("unit_time", "next_unit_time") <= max_gap_s)
-    )
-    staged = near.withColumn("__closes", F.coalesce(closes, F.lit(False)))
-    numbered = run_keys(staged, is_open & ~F.coalesce(continues, F.lit(False)))
-    order = F.struct(*[F.col(c) for c in VEHICLE_ORDER_COLUMNS])
+    near = near.withColumn("__continues", F.coalesce(continues, F.lit(False)))
+    is_open = F.col("evento") == EVENT_TRIP_OPEN
+    numbered = run_keys(near, is_open & ~F.col("__continues")).where(is_open | F.col("__continues"))
+    return numbered.select("idavl", *VEHICLE_ORDER_COLUMNS, F.col("__run").alias("trip"), (~is_open).alias("closes"))
+
+
+def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
+    """Each trip with its first and last reading's time, its number of readings, and whether it was closed."""
     return (
-        numbered.where(is_open)
-        .groupBy("idavl", "__run")
-        .agg(
-            F.first("idlinha").alias("idlinha"),
-            F.min("unit_time").alias("trip_start"),
-            F.max("unit_time").alias("trip_end"),
-            F.count(F.lit(1)).alias("n_readings"),
-            F.max_by("__closes", order).alias("closed"),
-        )
-        .select("idavl", "idlinha", "trip_start", "trip_end", "n_readings", "closed")
+        trip_readings(clean, max_gap_s)
+        .groupBy("idavl", "trip")
+        .agg(F.max("unit_time").alias("trip_end"), F.count(F.lit(1)).alias("n_readings"), F.max("closes").alias("closed"))
+        .select("idavl", "trip.idlinha", F.col("trip.unit_time").alias("trip_start"), "trip_end", "n_readings", "closed")
     )
 
 

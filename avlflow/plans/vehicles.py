@@ -182,16 +182,14 @@ def vehicle_trips(spark: SparkSession, root: str) -> DataFrame:
 
 VEHICLE_TRIPS_SQL = f"""
 WITH s AS (SELECT *, row_number() OVER w AS rn,
-                  lag(evento) OVER w AS pe, lag(idlinha) OVER w AS pl, lag(unit_time) OVER w AS pt,
-                  lead(evento) OVER w AS ne, lead(idlinha) OVER w AS nl, lead(unit_time) OVER w AS nt
+                  coalesce(lag(evento) OVER w = 0 AND lag(idlinha) OVER w = idlinha
+                           AND date_diff('second', lag(unit_time) OVER w, unit_time) <= 1800, false) AS follows
            FROM {CLEAN_FEED} WHERE evento IN (0, 64)
            WINDOW w AS (PARTITION BY idavl ORDER BY {_VORDER})),
-f AS (SELECT *, evento = 0 AND NOT coalesce(pe = 0 AND pl = idlinha AND date_diff('second', pt, unit_time) <= 1800, false) AS st,
-             coalesce(ne = 64 AND nl = idlinha AND date_diff('second', unit_time, nt) <= 1800, false) AS closes FROM s),
-g AS (SELECT *, sum(CASE WHEN st THEN 1 ELSE 0 END) OVER (PARTITION BY idavl ORDER BY rn ROWS UNBOUNDED PRECEDING) AS trip FROM f)
+g AS (SELECT *, sum(CASE WHEN evento = 0 AND NOT follows THEN 1 ELSE 0 END) OVER (PARTITION BY idavl ORDER BY rn ROWS UNBOUNDED PRECEDING) AS trip FROM s)
 SELECT idavl, any_value(idlinha) AS idlinha, min(unit_time) AS trip_start, max(unit_time) AS trip_end, count(*) AS n_readings,
-       arg_max(closes, rn) AS closed
-FROM g WHERE evento = 0 GROUP BY idavl, trip"""
+       bool_or(evento = 64) AS closed
+FROM g WHERE evento = 0 OR follows GROUP BY idavl, trip"""
 
 
 def iterative_jump_cleaning(spark: SparkSession, root: str) -> DataFrame:

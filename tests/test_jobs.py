@@ -223,7 +223,7 @@ def test_jump_cleaning_against_python(spark):
 def test_trips_made_up(spark):
     from avlflow.operators.vehicles import trips
 
-    # Made-up events: open run closed by 64, then a run broken by a long gap, then a stray 64.
+    # Made-up events: open run closed by 64, which is its last reading, then a run broken by a long gap, then a stray 64.
     ev = [(0, 0), (1, 0), (2, 64), (3, 0), (40, 0), (41, 0), (90, 64)]
     rows = [(9, 5, f"2026-03-02 {10 + m // 60:02d}:{m % 60:02d}:00", e) for m, e in ev]
     df = spark.createDataFrame(rows, "idavl int, idlinha int, t string, evento int").select(
@@ -231,7 +231,7 @@ def test_trips_made_up(spark):
         F.lit(1.0).alias("longitude"), F.lit(1.0).alias("latitude"), "evento", F.lit(None).cast("int").alias("idponto"),
     )
     got = sorted((r["trip_start"].hour * 60 + r["trip_start"].minute - 600, r["n_readings"], r["closed"]) for r in trips(df).collect())
-    assert got == [(0, 2, True), (3, 1, False), (40, 2, False)]
+    assert got == [(0, 3, True), (3, 1, False), (40, 2, False)]
 
 
 def test_travel_time_model_beats_segment_medians(spark):

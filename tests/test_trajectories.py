@@ -139,7 +139,7 @@ def test_trip_runs_past_midnight(spark):
     stamps = [("2026-03-02 23:40:00", 0), ("2026-03-02 23:55:00", 0), ("2026-03-03 00:10:00", 0), ("2026-03-03 00:20:00", 64)]
     rows = [(4, 9, dt.datetime.fromisoformat(t), None, -46.6, -23.5, e, None, 1) for t, e in stamps]
     got = [(r["trip_start"].isoformat(), r["trip_end"].isoformat(), r["n_readings"], r["closed"]) for r in trips(spark.createDataFrame(rows, CLEAN_SCHEMA)).collect()]
-    assert got == [("2026-03-02T23:40:00", "2026-03-03T00:10:00", 3, True)]
+    assert got == [("2026-03-02T23:40:00", "2026-03-03T00:20:00", 4, True)]
 
 
 def test_off_route_run_across_midnight(spark):
