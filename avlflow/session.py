@@ -12,6 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def get_session(app_name: str = "avlflow", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with the settings every job here assumes."""
@@ -26,7 +28,7 @@ def get_session(app_name: str = "avlflow", master: str | None = None, conf: dict
         "spark.ui.enabled": "false",
         # Streaming state (seen message ids, open windows and sessions) lives in
         # RocksDB on local disk and in the checkpoint, not on the JVM heap.
-        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
     }
     settings.update(conf or {})
     for key, value in settings.items():

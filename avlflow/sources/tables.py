@@ -8,6 +8,7 @@ FEED = "gps_feed"
 RECORDS = "gps_records"
 MESSAGES = "topic_messages"
 SHAPES = "route_shapes"
+POINTS = "notable_points"
 REQUESTS = "line_requests"
 
 
