@@ -10,6 +10,7 @@ msg_value, msg_ts``.
 
 from __future__ import annotations
 
+import random
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -101,14 +102,35 @@ def stream_messages(
     return stream.repartition(n, "topic", "topic_partition", "msg_offset") if n else stream
 
 
-def write_messages(df: DataFrame, bus: Bus) -> None:
-    """Publish each row (``topic, key, value``) to the topic it names."""
+def create_topics(spark: SparkSession, bus: Bus) -> None:
+    """Make a file bus readable before anything is published; a broker makes topics by itself."""
+    if bus.kind == "files":
+        spark.createDataFrame([], TOPIC_MESSAGE).write.mode("append").partitionBy("topic", "topic_partition").parquet(bus.path)
+
+
+def write_messages(df: DataFrame, bus: Bus, batch_id: int | None = None) -> None:
+    """Publish each row (``topic, key, value``) to the topic it names.
+
+    On a file bus each write is a partition of its topics, and a micro-batch written again under the same
+    ``batch_id`` replaces its first copy.  Kafka can't take a batch back, so one that is
+    repeated after a stop arrives twice there.
+    """
     if bus.kind == "kafka":
         df.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", bus.servers).save()
-    else:
-        df.select("topic", "key", "value").write.mode("append").partitionBy("topic").parquet(bus.path)
+        return
+    # Writes outside a stream get numbers that no micro-batch reaches.
+    part = batch_id if batch_id is not None else random.randrange(1 << 30, 1 << 31)
+    messages = df.select(
+        "topic",
+        F.lit(part).cast("int").alias("topic_partition"),
+        F.monotonically_increasing_id().alias("msg_offset"),
+        F.col("key").alias("msg_key"),
+        F.col("value").alias("msg_value"),
+        F.current_timestamp().alias("msg_ts"),
+    )
+    messages.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topic", "topic_partition").parquet(bus.path)
 
 
 def read_published(spark: SparkSession, bus: Bus) -> DataFrame:
     """Rows published to a file bus, as ``topic, key, value``."""
-    return spark.read.schema("key string, value string, topic string").option("basePath", bus.path).parquet(bus.path).select("topic", "key", "value")
+    return read_messages(spark, bus).select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))

@@ -23,12 +23,11 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = "60 s
     return writer.start()
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all available input, then stop (raises if the query failed)."""
-    q = start(writer, checkpoint, trigger=None)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+def run_to_completion(query: StreamingQuery) -> None:
+    """Wait for a query that stops by itself; raises if it failed."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 class VersionedTable:
