@@ -157,7 +157,7 @@ def headways(visits: DataFrame) -> DataFrame:
     )
 
 
-def trip_readings(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
+def trip_readings(clean: DataFrame, max_gap_s: int = TRIP_GAP_S, keep: tuple[str, ...] = ()) -> DataFrame:
     """Readings that belong to a trip, with the trip's first reading as ``trip`` and whether they close it as ``closes``.
 
     A trip is a run of open-trip readings of one line and the closed-trip reading that
@@ -175,7 +175,7 @@ def trip_readings(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
     near = near.withColumn("__continues", F.coalesce(continues, F.lit(False)))
     is_open = F.col("evento") == EVENT_TRIP_OPEN
     numbered = run_keys(near, is_open & ~F.col("__continues")).where(is_open | F.col("__continues"))
-    return numbered.select("idavl", *VEHICLE_ORDER_COLUMNS, F.col("__run").alias("trip"), (~is_open).alias("closes"))
+    return numbered.select("idavl", *VEHICLE_ORDER_COLUMNS, *keep, F.col("__run").alias("trip"), (~is_open).alias("closes"))
 
 
 def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
@@ -189,13 +189,21 @@ def trips(clean: DataFrame, max_gap_s: int = TRIP_GAP_S) -> DataFrame:
 
 
 def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH) -> DataFrame:
-    """Remove isolated jumps: readings too fast both from their predecessor and to their successor.
+    """The isolated jumps among readings, with the round that removed each."""
+    _, removed = jump_rounds(clean, limit_kmh)
+    if removed is None:
+        return clean.sparkSession.createDataFrame([], "idavl int, idlinha int, unit_time timestamp_ntz, longitude double, latitude double, round int")
+    return removed.select("idavl", "idlinha", "unit_time", "longitude", "latitude", "round")
+
+
+def jump_rounds(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH) -> tuple[DataFrame, DataFrame | None]:
+    """Split readings from isolated jumps: readings too fast both from their predecessor and to their successor.
 
     Rounds repeat on the remaining readings until a round removes nothing;
     after the first round only vehicles that lost a reading are examined
     again.  Each round's survivors are checkpointed, which keeps the lineage
-    one round long.  Returns the removed readings with the round that removed
-    them.
+    one round long.  Returns the readings that stay, and the removed ones with the round that removed
+    them (None if there are none).
     """
     base = clean.select("idavl", "idlinha", "unit_time", "longitude", "latitude", *[c for c in VEHICLE_ORDER_COLUMNS if c not in ("idlinha", "unit_time", "longitude", "latitude")])
     # The id is fixed by the checkpoint, so later rounds can refer to rows by it.
@@ -218,11 +226,9 @@ def jump_cleaning(clean: DataFrame, limit_kmh: float = MAX_BUS_SPEED_KMH) -> Dat
         removed = flagged.where(F.coalesce(F.col("__in") & F.col("__out"), F.lit(False))).drop("__in", "__out").checkpoint()
         if removed.limit(1).count() == 0:
             break
-        tagged = removed.select("idavl", "idlinha", "unit_time", "longitude", "latitude", F.lit(rnd).alias("round"))
+        tagged = removed.drop("__id").withColumn("round", F.lit(rnd))
         removed_all = tagged if removed_all is None else removed_all.unionByName(tagged)
         kept = kept.join(removed.select("__id"), on="__id", how="left_anti").checkpoint()
         touched = removed.select("idavl").distinct()
         candidates = kept.join(touched, "idavl", "left_semi")
-    if removed_all is None:
-        return clean.sparkSession.createDataFrame([], "idavl int, idlinha int, unit_time timestamp_ntz, longitude double, latitude double, round int")
-    return removed_all
+    return kept.drop("__id"), removed_all

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("gps_feed", "gps_records", "topic_messages", "route_shapes", "line_requests")
+TABLES = ("gps_feed", "gps_records", "topic_messages", "route_shapes", "notable_points", "line_requests")
 
 
 def data_root(sf: str) -> str:
