@@ -19,7 +19,7 @@ import struct
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,13 @@ from avlflow.llm.textblocks import lists, text_blocks
 
 SPACE = "▁"
 
-# Paths of segments and verdicts on piece pairs that a task keeps.
+# Paths of segments and verdicts on piece pairs that a Python worker keeps, over all of its tasks.
 KEPT_SEGMENTS = 1 << 18
 KEPT_PAIRS = 1 << 20
 
+# Longer segments hardly ever repeat.
+LONGEST_KEPT = 64
+
 _NORMAL, _UNKNOWN, _BYTE = 1, 2, 6
 _SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -155,8 +158,8 @@ class Transducer:
     def _arcs(self, segment: str, at: int) -> list[str]:
         """Pieces that the segment spells from a position on, the longest last; a character without a piece stands for itself."""
         out, arcs = [], self.arcs
-        for char in islice(segment, at, None):
-            arcs = arcs.get(char)
+        for place in range(at, len(segment)):
+            arcs = arcs.get(segment[place])
             if arcs is None:
                 break
             if "" in arcs:
@@ -189,7 +192,8 @@ class Transducer:
 
     def encode(self, text: str) -> array:
         """Piece ids of a text."""
-        return array("i", chain.from_iterable(map(self.path, _SEGMENT.findall(self.normalise(text)))))
+        segments = _SEGMENT.findall(self.normalise(text))
+        return array("i", chain.from_iterable(self.path(s) if len(s) <= LONGEST_KEPT else self._path(s) for s in segments))
 
     def decode(self, ids: Iterator[int]) -> str:
         """The normalised text that some ids spell, without the space put before it."""
@@ -197,6 +201,12 @@ class Transducer:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(1)
+def transducer(model: bytes) -> Transducer:
+    """The transducer of a model, compiled once per Python worker."""
+    return Transducer(model)
+
+
 def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every whole text, and decode the result.
 
@@ -207,13 +217,13 @@ def encode_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = Transducer(model)
+        coder = transducer(model)
         for block in text_blocks(batches, block_bytes=2 << 20):
             raw, bounds = block.data.tobytes(), block.bounds.tolist()
-            tokens = [transducer.encode(raw[a:b].decode()) for a, b in zip(bounds, bounds[1:])]
+            tokens = [coder.encode(raw[a:b].decode()) for a, b in zip(bounds, bounds[1:])]
             sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
             ids = pa.array(np.frombuffer(b"".join(tokens), np.int32))
-            texts = pa.array(map(transducer.decode, tokens), pa.string())
+            texts = pa.array(map(coder.decode, tokens), pa.string())
             yield pa.RecordBatch.from_arrays([block.rows.column(0), pa.array(sizes), lists(sizes, ids), texts], ["id", "n_tokens", "tokens", "text"])
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
