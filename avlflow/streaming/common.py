@@ -43,6 +43,10 @@ class VersionedTable:
         self.path = path
         self.keys = keys
 
+    def create(self, spark: SparkSession, schema: str) -> None:
+        """Make the table readable before its first batch; existing rows stay."""
+        spark.createDataFrame([], f"{schema}, batch_id bigint").write.mode("append").partitionBy("batch_id").parquet(self.path)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
