@@ -14,6 +14,7 @@ from avlflow.plans.streams import message_bus
 from avlflow.sources import tables
 from avlflow.sources.bus import stream_messages
 from avlflow.streaming import analytics, matching, topics
+from avlflow.streaming.common import VersionedTable
 
 
 def values(spark, texts, parse):
@@ -75,9 +76,9 @@ def test_routed_messages_stay_whole(spark, root_small, tmp_path):
 
 def test_alerts_start_without_usable_messages(spark, root_small, tmp_path):
     index = matching.frozen_index(tables.load(spark, root_small, tables.SHAPES))
-    job = analytics.OffRouteAlerts(spark, index, str(tmp_path / "readings"), str(tmp_path / "alerts"))
+    table = VersionedTable(str(tmp_path / "hours"), ["idavl", "hour"])
     junk = stream_messages(spark, message_bus(root_small)).withColumn("msg_value", F.lit("no reading"))
-    query = analytics.run_off_route_alerts(junk, job, str(tmp_path / "cp"), trigger=None)
+    query = analytics.run_versioned(analytics.streamed_off_route_hours(junk, index), table, str(tmp_path / "cp"), trigger=None)
     query.awaitTermination()
     assert query.exception() is None
-    assert job.current().count() == 0
+    assert analytics.off_route_alerts(table.current(spark, analytics.HOUR_SCHEMA)).count() == 0

@@ -143,12 +143,12 @@ def test_trip_runs_past_midnight(spark):
 
 
 def test_off_route_run_across_midnight(spark):
-    from avlflow.streaming.analytics import off_route_runs
+    from avlflow.streaming.analytics import off_route_alerts, off_route_hours
 
     # Made-up matched readings: off route from 23:58 to 00:03, then back on route.
     stamps = [("2026-03-02 23:50:00", 0.001), ("2026-03-02 23:58:00", 0.01), ("2026-03-02 23:59:00", 0.02),
               ("2026-03-03 00:01:00", 0.01), ("2026-03-03 00:03:00", 0.05), ("2026-03-03 00:04:00", None)]
     rows = [(8, 9, dt.datetime.fromisoformat(t), None, -46.6, -23.5, 0, None, d) for t, d in stamps]
     df = spark.createDataFrame(rows, "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, longitude double, latitude double, evento int, idponto int, shape_distance double")
-    got = [(r["alert_start"].isoformat(), r["alert_end"].isoformat(), r["n_readings"]) for r in off_route_runs(df).collect()]
+    got = [(r["alert_start"].isoformat(), r["alert_end"].isoformat(), r["n_readings"]) for r in off_route_alerts(off_route_hours(df)).collect()]
     assert got == [("2026-03-02T23:58:00", "2026-03-03T00:03:00", 4)]
