@@ -8,6 +8,10 @@ server that every executor can reach.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 DERBY_DRIVER = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
@@ -56,6 +60,40 @@ def read_table(spark: SparkSession, url: str, table: str, driver: str | None = N
     return reader.load()
 
 
-def write_table(df: DataFrame, url: str, table: str, mode: str, driver: str | None = None, batchsize: int = 10000) -> None:
-    """Write ``df`` to ``table``: ``overwrite`` replaces it, ``append`` adds rows (creating it if missing)."""
-    df.write.format("jdbc").mode(mode).options(**_options(url, table, driver), batchsize=batchsize).save()
+def write_table(df: DataFrame, url: str, table: str, mode: str, driver: str | None = None, batchsize: int = 10000, types: str | None = None) -> None:
+    """Write ``df`` to ``table``: ``overwrite`` replaces it, ``append`` adds rows (creating it if missing).
+
+    ``types`` names the database's types for some columns of a new table, such as ``"topic VARCHAR(249)"``.
+    """
+    options = _options(url, table, driver) | ({"createTableColumnTypes": types} if types else {})
+    df.write.format("jdbc").mode(mode).options(**options, batchsize=batchsize).save()
+
+
+@contextmanager
+def transaction(spark: SparkSession, url: str, driver: str | None = None) -> Iterator[JavaObject]:
+    """A connection from the driver for a few statements that take effect together, or not at all."""
+    jvm = spark._jvm
+    driver = _options(url, "", driver).get("driver")
+    if driver:
+        jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(driver)
+    connection = jvm.java.sql.DriverManager.getConnection(url)
+    try:
+        connection.setAutoCommit(False)
+        yield connection
+        connection.commit()
+    except BaseException:
+        connection.rollback()
+        raise
+    finally:
+        connection.close()
+
+
+def execute(connection: JavaObject, sql: str, *values: str | int) -> int:
+    """Run a statement with ``?`` for each value; returns the number of rows that it changed."""
+    statement = connection.prepareStatement(sql)
+    try:
+        for place, value in enumerate(values, 1):
+            statement.setObject(place, value)
+        return statement.executeUpdate()
+    finally:
+        statement.close()
