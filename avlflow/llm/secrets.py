@@ -32,7 +32,7 @@ class Form:
 class CharacterClass:
     """Runs of these characters are candidates where a window has at least ``bits`` of entropy per character.
 
-    A run must also match ``needs``, and have at most ``longest`` characters if that is set.
+    A run must also match ``needs``.
     """
 
     kind: str
@@ -40,7 +40,6 @@ class CharacterClass:
     window: int
     bits: float
     needs: str = ""
-    longest: int | None = None
 
 
 # Known forms, in the order in which spans with equal starts are listed.
@@ -55,13 +54,13 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 # Each threshold lies below the entropy of at least 94 in 100 random strings of one window over the class's own
 # characters.  Long words have as much in a window of 16, but no digits.  Runs of hexadecimal digits alone are left to
-# the first class, and mixed runs of 24 characters or more to the second.
+# the first class.
 CLASSES = (
     CharacterClass("random_hex", _DIGITS + "abcdefABCDEF", window=20, bits=3.0),
     CharacterClass("random_text", _DIGITS + _LETTERS + _LETTERS.upper() + "+/_=-", window=24, bits=4.0),
     CharacterClass("random_lower", _DIGITS + _LETTERS, window=16, bits=3.1, needs="(?=.*[0-9]).*[g-z]"),
     CharacterClass("random_base32", _LETTERS.upper() + "234567", window=16, bits=3.0, needs="(?=.*[2-7]).*[G-Z]"),
-    CharacterClass("random_short", _DIGITS + _LETTERS + _LETTERS.upper(), window=16, bits=3.3, needs="(?=.*[0-9])(?=.*[a-z]).*[A-Z]", longest=23),
+    CharacterClass("random_mixed", _DIGITS + _LETTERS + _LETTERS.upper(), window=16, bits=3.3, needs="(?=.*[0-9])(?=.*[a-z]).*[A-Z]"),
 )
 
 # Parts of candidates that are identifiers, counting rows or stand-ins, not secrets.
@@ -153,8 +152,7 @@ def _random_part(value: Column, kind: CharacterClass) -> Column:
 
 
 def _fits(value: Column, kind: CharacterClass) -> Column:
-    size = F.length(value)
-    return (size >= kind.window) & (size <= (kind.longest or 2**31 - 1)) & value.rlike(kind.needs)
+    return (F.length(value) >= kind.window) & value.rlike(kind.needs)
 
 
 def _not_allowed(value: Column, allow_list: tuple[str, ...]) -> Column:
