@@ -38,6 +38,7 @@ _RECORD = (
     "record_id string, url string, ip string, date string, mime string, source_id long, "
     "payload_bytes long, payload_sha256 string, truncated boolean, head int, block binary"
 )
+_DAMAGE = "path string, place long, damage string, bytes long"
 _WARC = "record_type string, record_id string, refers_to string, url string, date string, source_id long, payload_bytes long, payload_sha256 string"
 
 
@@ -57,41 +58,117 @@ def _source_id(head: bytes) -> int | None:
     return int(found[1]) if found else None
 
 
-def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes, bool]]:
-    """Records of an ARC file: place, header fields, content, and whether the file ends too early for it."""
-    stream, fields, at = _stream(content), VERSION_FIELDS[b"1"], 0
-    while line := stream.readline():
-        start, at = at, at + len(line)
+class _Reader:
+    """A stream that takes back what was read too far."""
+
+    def __init__(self, stream: io.BufferedIOBase):
+        self.stream, self.held, self.at = stream, io.BytesIO(), 0
+
+    def _count(self, data: bytes) -> bytes:
+        self.at += len(data)
+        return data
+
+    def read(self, size: int) -> bytes:
+        held = self.held.read(size)
+        return self._count(held + self.stream.read(size - len(held)))
+
+    def line(self) -> bytes:
+        held = self.held.readline()
+        return self._count(held if held.endswith(b"\n") else held + self.stream.readline())
+
+    def take_back(self, data: bytes) -> None:
+        self.held = io.BytesIO(data + self.held.read())
+        self.at -= len(data)
+
+
+def _header(line: bytes, fields: tuple[str, ...]) -> dict[str, str] | None:
+    """A record's header fields, or None where the line can't be one."""
+    url, *values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields))
+    header = dict(zip(fields, values), url=url)
+    fits = len(values) == len(fields) and all(header[name].isascii() and header[name].isdigit() for name in ("date", "length"))
+    return header if fits else None
+
+
+def _starts_record(line: bytes, fields: tuple[str, ...]) -> bool:
+    return line.startswith(b"filedesc://") or _header(line, fields) is not None
+
+
+def _up_to_next_record(reader: _Reader, fields: tuple[str, ...]) -> bytes:
+    lines = []
+    while line := reader.line():
+        if _starts_record(line, fields):
+            reader.take_back(line)
+            break
+        lines.append(line)
+    return b"".join(lines)
+
+
+def _block(reader: _Reader, size: int, fields: tuple[str, ...]) -> tuple[bytes, bool]:
+    """The content of a record, and whether its declared size was right.
+
+    It was if an empty line, another record or the end of the file follows.  Otherwise the content ends at the next header.
+    """
+    block = reader.read(size)
+    line = reader.line()
+    reader.take_back(line)
+    if len(block) == size and (not line.strip() or _starts_record(line, fields)):
+        return block, True
+    reader.take_back(block)
+    found = _up_to_next_record(reader, fields)
+    # A line feed parts the records.
+    return (found if found == block else found.removesuffix(b"\n")), False
+
+
+def read_arc(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes, str]]:
+    """Records of an ARC file: place, header fields, content, and damage.
+
+    Damage is empty for a sound record, ``length`` where the declared length was wrong or the file ends
+    too early, and ``header`` for a stretch without a readable header, which has no fields.
+    Reading goes on at the next header.  A header cut by line breaks in its URL is put together again.
+    """
+    reader, fields = _Reader(_stream(content)), VERSION_FIELDS[b"1"]
+    while line := reader.line():
+        start = reader.at - len(line)
         if not line.strip():
             continue
         if line.startswith(b"filedesc://"):
             # The first record describes the file; its second line starts with the version.
-            size = int(line.split()[-1])
-            about = stream.read(size)
-            at += size
-            fields = VERSION_FIELDS[about.split(None, 1)[0]]
+            size = line.split()[-1]
+            about = reader.read(int(size)) if size.isdigit() else _up_to_next_record(reader, fields)
+            fields = VERSION_FIELDS.get(about[:1], fields)
             continue
-        url, *values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields))
-        header = dict(zip(fields, values), url=url)
-        size = int(header["length"])
-        block = stream.read(size)
-        at += size
-        yield start, header, block, len(block) < size
+        header = _header(line, fields)
+        if not header:
+            broken = line + _up_to_next_record(reader, fields)
+            following = reader.line()
+            header = _header(following, fields)
+            if not header or re.match(r"[A-Za-z][\w+.-]*:", header["url"]) or not re.match(rb"[A-Za-z][\w+.-]*:", broken):
+                reader.take_back(following)
+                yield start, {}, broken, "header"
+                continue
+            header["url"] = broken.decode("utf-8", "replace").replace("\r", "%0D").replace("\n", "%0A") + header["url"]
+        block, sound = _block(reader, int(header["length"]), fields)
+        yield start, header, block, "" if sound else "length"
 
 
 def arc_records(archives: DataFrame) -> DataFrame:
-    """Parse ARC files, given as rows of Spark's ``binaryFile`` source, into one row per record."""
+    """Parse ARC files, given as rows of Spark's ``binaryFile`` source, into one row per record.
+
+    Stretches without a readable header are left out; ``damaged_parts`` lists them.
+    """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(*batch.columns):
                 rows, held = [], 0
-                for place, header, block, truncated in read_arc(content.as_py()):
+                for place, header, block, damage in read_arc(content.as_py()):
+                    if not header:
+                        continue
                     head = _http_head(block)
                     name = uuid.uuid5(uuid.NAMESPACE_URL, f"{path.as_py().rsplit('/', 1)[-1]}#{place}")
                     digest = hashlib.sha256(memoryview(block)[head:]).hexdigest()
                     about = (header["url"], header["ip"], header["date"], header["mime"], _source_id(block[:head]))
-                    rows.append((f"urn:uuid:{name}", *about, len(block) - head, digest, truncated, head, block))
+                    rows.append((f"urn:uuid:{name}", *about, len(block) - head, digest, damage == "length", head, block))
                     held += len(block)
                     if held > 4 << 20:
                         yield _batch(rows, _RECORD)
@@ -101,6 +178,17 @@ def arc_records(archives: DataFrame) -> DataFrame:
     return archives.select("path", "content").mapInArrow(parse, _RECORD)
 
 
+def damaged_parts(archives: DataFrame) -> DataFrame:
+    """Where ARC files (``binaryFile`` rows) are damaged: ``path, place, damage, bytes``, as ``read_arc`` tells them."""
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in zip(*batch.columns):
+                yield _batch([(path.as_py(), place, damage, len(block)) for place, _, block, damage in read_arc(content.as_py()) if damage], _DAMAGE)
+
+    return archives.select("path", "content").mapInArrow(parse, _DAMAGE)
+
+
 _ARROW = {"string": pa.string(), "long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
 
 

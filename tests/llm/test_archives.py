@@ -53,3 +53,21 @@ def test_dates_types_and_ids(converted):
 def test_cut_off_file_keeps_what_is_there(converted):
     rows = converted(archive(1, [(1, b"whole"), (2, b"cut off here")], cut=6)).collect()
     assert {r.source_id: r.payload_bytes for r in rows} == {1: 5, 2: 7}
+
+
+def test_damaged_headers_cost_one_record(spark, tmp_path, converted):
+    # Made-up damage: a URL with line breaks, lengths too small and too large, and a header without its length.
+    good = archive(1, [(i, b"line 1\nline 2 of %d" % i) for i in range(1, 9)])
+    lines = good.split(b"\n")
+    head = {i: next(n for n, line in enumerate(lines) if line.startswith(b"http://a b/%d " % i)) for i in range(1, 9)}
+    lines[head[2]] = lines[head[2]].replace(b"a b", b"a\nb\r\nc")
+    for i, size in ((4, b" 3"), (5, b" 150"), (8, b" 99999")):
+        lines[head[i]] = lines[head[i]].rsplit(b" ", 1)[0] + size
+    lines[head[7]] = lines[head[7]].rsplit(b" ", 1)[0]
+    rows = {r.source_id: r for r in converted(b"\n".join(lines)).collect()}
+    payloads = {i: b"line 1\nline 2 of %d" % i for i in (1, 2, 3, 4, 5, 6, 8)}
+    payloads[8] += b"\n"  # nothing tells the last line feed of a file from content
+    assert {i: r.payload_sha256 for i, r in rows.items()} == {i: hashlib.sha256(p).hexdigest() for i, p in payloads.items()}
+    assert rows[2].url == "http://a%0Ab%0D%0Ac/2"
+    damage = arc.damaged_parts(spark.read.format("binaryFile").load(str(tmp_path / "arc"))).orderBy("place").collect()
+    assert [r.damage for r in damage] == ["length", "length", "header", "length"]
