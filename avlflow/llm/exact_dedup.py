@@ -49,7 +49,9 @@ def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stays = ids == np.repeat(keep, np.diff(np.append(edge, len(table))))
         row = np.minimum.reduceat(np.where(stays, table["row"].to_numpy(), np.iinfo(np.int64).max), edge)
         copies = pa.array(np.add.reduceat(table["copies"].to_numpy(), edge))
-        folded = folded.set_column(4, "keep", pa.array(keep)).set_column(5, "row", pa.array(row)).set_column(6, "copies", copies)
+        # Columns keep their fields: rows held back join the next batch only if both have one schema.
+        for column, values in ((4, pa.array(keep)), (5, pa.array(row)), (6, copies)):
+            folded = folded.set_column(column, table.schema.field(column), values)
         held = folded.slice(len(folded) - 1)  # its text may go on in the next batch
         yield from folded.slice(0, len(folded) - 1).to_batches()
     if held is not None:
