@@ -152,3 +152,30 @@ def test_off_route_run_across_midnight(spark):
     df = spark.createDataFrame(rows, "idavl int, idlinha int, unit_time timestamp_ntz, server_time timestamp_ntz, longitude double, latitude double, evento int, idponto int, shape_distance double")
     got = [(r["alert_start"].isoformat(), r["alert_end"].isoformat(), r["n_readings"]) for r in off_route_alerts(off_route_hours(df)).collect()]
     assert got == [("2026-03-02T23:58:00", "2026-03-03T00:03:00", 4)]
+
+
+def _readings(spark, rows):
+    t0 = dt.datetime(2026, 3, 2, 23, 59)
+    return spark.createDataFrame([(7, line, t0 + dt.timedelta(minutes=k), None, lon, lat, 0, None, 1) for k, (line, lat, lon) in enumerate(rows)], CLEAN_SCHEMA)
+
+
+def test_candidates_of_both_directions(spark):
+    # Made-up readings: beside a vertex, beyond the end of the route after midnight, without a usable position, and on a line without a shape.
+    nan = float("nan")
+    readings = _readings(spark, [(1, -23.5, -46.597), (1, -23.5, -46.5), (1, None, -46.6), (1, nan, -46.6), (2, -23.5, -46.6)])
+    found = trajectories.direction_candidates(readings, trajectories.direction_index(_route(spark))).orderBy("unit_time").collect()
+    assert [(r.in_0 and r.in_0.shape_idx, r.in_1 and r.in_1.shape_idx) for r in found] == [(4, 19), (11, 12), (None, None), (None, None), (None, None)]
+    assert abs(found[1].in_0.shape_distance - 0.09) < 1e-9 and found[1].in_1.progress_m == 0
+
+
+def test_each_reading_is_matched_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    readings = _readings(spark, [(1, -23.5, -46.6 + k * 0.001) for k in range(10)]).mapInPandas(counted, CLEAN_SCHEMA)
+    assert trajectories.match_tracks(readings, _route(spark)).count() == 10
+    assert read.value == 10
