@@ -179,3 +179,19 @@ def test_each_reading_is_matched_once(spark):
     readings = _readings(spark, [(1, -23.5, -46.6 + k * 0.001) for k in range(10)]).mapInPandas(counted, CLEAN_SCHEMA)
     assert trajectories.match_tracks(readings, _route(spark)).count() == 10
     assert read.value == 10
+
+
+def test_bunching_works_tracks_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    t0 = dt.datetime(2026, 3, 2, 8)
+    rows = [(bus, t0 + dt.timedelta(minutes=k), None, 1, -46.6, -23.5, 0, None, 0, 1000.0 + 100 * bus + 200 * k, 9000.0) for bus in (1, 2) for k in range(5)]
+    schema = "idavl int, unit_time timestamp_ntz, server_time timestamp_ntz, idlinha int, longitude double, latitude double, evento int, idponto int, sentido int, progress_m double, length_m double"
+    tracks = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    assert [(r.leader, r.follower) for r in trajectories.bunching(tracks).collect()] == [(2, 1)]
+    assert read.value == len(rows)
