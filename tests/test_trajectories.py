@@ -181,6 +181,20 @@ def test_each_reading_is_matched_once(spark):
     assert read.value == 10
 
 
+def test_streamed_readings_meet_their_line_in_one_join(spark, tmp_path):
+    # Made-up readings: beside a vertex, beyond the end of the route, without a usable position, and on a line without a shape.
+    readings = _readings(spark, [(1, -23.5, -46.597), (1, -23.5, -46.5), (1, None, -46.6), (1, float("nan"), -46.6), (2, -23.5, -46.6)])
+    readings.write.parquet(str(tmp_path / "readings"))
+    routes = trajectories.direction_index(_route(spark)).frozen()
+    streamed = trajectories.direction_candidates(spark.readStream.schema(CLEAN_SCHEMA).parquet(str(tmp_path / "readings")), routes)
+    assert streamed._jdf.queryExecution().analyzed().toString().count("Join LeftOuter") == 1
+    columns = ["unit_time", *trajectories.CANDIDATES]
+    writer = streamed.select(columns).writeStream.format("parquet").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "found")).awaitTermination()
+    stored = trajectories.direction_candidates(readings, routes).select(columns).orderBy("unit_time").collect()
+    assert spark.read.parquet(str(tmp_path / "found")).orderBy("unit_time").collect() == stored
+
+
 def test_bunching_works_tracks_out_once(spark):
     read = spark.sparkContext.accumulator(0)
 
